@@ -9,7 +9,9 @@ under ANSI mode: invalid text gives NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bobina.functions.text import strip_ws
@@ -21,6 +23,39 @@ _DECIMAL_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 _STRICT_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def _amount_stages(repair_dots: bool):
+    """The amount rule as three column steps: (strip) -> (keep digits and separators) -> (value)."""
+
+    def kept_of(text: Column) -> Column:
+        noise_free = F.regexp_replace(text, r"R\$|\$|€|%| ", "")
+        return F.regexp_replace(noise_free, r"[^0-9,.\-]", "")
+
+    def value_of(text: Column, kept: Column) -> Column:
+        has_comma = F.instr(kept, ",") > 0
+        has_dot = F.instr(kept, ".") > 0
+        if repair_dots:
+            dots_only = F.regexp_replace(kept, r"\.(?=.*\.)", "")
+        else:
+            dots = F.length(kept) - F.length(F.translate(kept, ".", ""))
+            dots_only = F.when(dots <= 1, kept)
+        canonical = (
+            F.when(has_comma & has_dot & kept.rlike(r",[^.]*$"),
+                   F.translate(F.translate(kept, ".", ""), ",", "."))
+            .when(has_comma & has_dot, F.translate(kept, ",", ""))
+            .when(has_comma, F.translate(kept, ",", "."))
+            .otherwise(dots_only)
+        )
+        valid = (
+            text.isNotNull()
+            & ~F.lower(text).isin(*EMPTY_AMOUNT_WORDS)
+            & ~kept.isin("", "-", ".", ",")
+            & canonical.rlike(_DECIMAL_TEXT)
+        )
+        return F.when(valid, canonical.try_cast("double"))
+
+    return kept_of, value_of
+
+
 def parse_amount(col: Column, repair_dots: bool = True) -> Column:
     """Parse amount text into a double; NULL when the text is no valid amount.
 
@@ -28,33 +63,22 @@ def parse_amount(col: Column, repair_dots: bool = True) -> Column:
     With both separators the later one is the decimal mark; with commas only, each comma becomes a
     decimal point (so two commas are invalid). With several dots and no comma, ``repair_dots``
     keeps only the last dot ('1.234.567' -> 1234.567); without it such text is NULL. '%' does not
-    scale and parentheses do not negate.
+    scale and parentheses do not negate. For many columns prefer :func:`parse_amounts`.
     """
+    kept_of, value_of = _amount_stages(repair_dots)
     text = strip_ws(col.cast("string"))
-    noise_free = F.regexp_replace(text, r"R\$|\$|€|%| ", "")
-    kept = F.regexp_replace(noise_free, r"[^0-9,.\-]", "")
-    has_comma = F.instr(kept, ",") > 0
-    has_dot = F.instr(kept, ".") > 0
-    dots = F.length(kept) - F.length(F.regexp_replace(kept, r"\.", ""))
-    comma_is_decimal = kept.rlike(r",[^.]*$")
-    if repair_dots:
-        dots_only = F.regexp_replace(kept, r"\.(?=.*\.)", "")
-    else:
-        dots_only = F.when(dots <= 1, kept)
-    canonical = (
-        F.when(has_comma & has_dot & comma_is_decimal,
-               F.regexp_replace(F.regexp_replace(kept, r"\.", ""), ",", "."))
-        .when(has_comma & has_dot, F.regexp_replace(kept, ",", ""))
-        .when(has_comma, F.regexp_replace(kept, ",", "."))
-        .otherwise(dots_only)
-    )
-    valid = (
-        text.isNotNull()
-        & ~F.lower(text).isin(*EMPTY_AMOUNT_WORDS)
-        & ~kept.isin("", "-", ".", ",")
-        & canonical.rlike(_DECIMAL_TEXT)
-    )
-    return F.when(valid, canonical.try_cast("double"))
+    return value_of(text, kept_of(text))
+
+
+def parse_amounts(df: DataFrame, columns: Mapping[str, str], repair_dots: bool = True) -> DataFrame:
+    """Add ``out`` = :func:`parse_amount` of ``in`` for each ``out: in``, staged in projections so
+    every intermediate value is computed once per cell."""
+    kept_of, value_of = _amount_stages(repair_dots)
+    names = {out: (f"_at_{i}", f"_ak_{i}") for i, out in enumerate(columns)}
+    staged = df.withColumns({t: strip_ws(F.col(src).cast("string")) for (t, _), src in zip(names.values(), columns.values())})
+    staged = staged.withColumns({k: kept_of(F.col(t)) for t, k in names.values()})
+    staged = staged.withColumns({out: value_of(F.col(t), F.col(k)) for out, (t, k) in names.items()})
+    return staged.drop(*[c for pair in names.values() for c in pair])
 
 
 def coerce_number(col: Column) -> Column:

@@ -28,9 +28,16 @@ WHITESPACE_CLASS = (
 ASCII_WHITESPACE_CLASS = "[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f ]"
 
 
+# The same characters as a plain set, for btrim (no regular expression needed).
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing white space (Unicode-aware, like str.strip())."""
-    return F.regexp_replace(col, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.btrim(col, F.lit(WHITESPACE_CHARS))
 
 
 def collapse_ws(col: Column) -> Column:

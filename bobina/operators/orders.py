@@ -12,9 +12,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bobina.functions.dates import parse_date
+from bobina.functions.dates import parse_dates
 from bobina.functions.numbers import coerce_number
 from bobina.functions.text import strip_ws
+from bobina.operators.staging import fence
 from bobina.sources.tables import (
     PAYMENT_TERMS_SCHEMA, PO_LINES_REQUIRED, PO_LINES_SCHEMA, SUPPLIER_GROUPS_SCHEMA, conform,
 )
@@ -44,7 +45,7 @@ def join_lookup(fact: DataFrame, lookup: DataFrame, on: str, max_rows: int = BRO
 def parse_order_dates(lines: DataFrame) -> DataFrame:
     """The four date cells of each line as ``timestamp_ntz``."""
     lines = conform(lines, PO_LINES_SCHEMA, PO_LINES_REQUIRED)
-    return lines.select("line_id", *[parse_date(F.col(c)).alias(c) for c in DATE_COLUMNS])
+    return parse_dates(lines.select("line_id", *DATE_COLUMNS), {c: c for c in DATE_COLUMNS})
 
 
 def coerce_order_numbers(lines: DataFrame) -> DataFrame:
@@ -139,10 +140,9 @@ def status_columns(as_of: dt.datetime = DEFAULT_AS_OF) -> dict[str, Column]:
 
 def _typed_lines(lines: DataFrame) -> DataFrame:
     lines = conform(lines, PO_LINES_SCHEMA, PO_LINES_REQUIRED)
-    return lines.withColumns({
-        **{c: parse_date(F.col(c)) for c in DATE_COLUMNS},
-        **{("spend" if c == "pos_value" else c): coerce_number(F.col(c)) for c in NUMBER_COLUMNS},
-    })
+    numbers = lines.withColumns(
+        {("spend" if c == "pos_value" else c): coerce_number(F.col(c)) for c in NUMBER_COLUMNS})
+    return parse_dates(numbers, {c: c for c in DATE_COLUMNS})
 
 
 def order_line_measures(lines: DataFrame) -> DataFrame:
@@ -172,10 +172,14 @@ PREPARED_COLUMNS = (
 
 def prepare_order_lines(
     lines: DataFrame, groups: DataFrame, terms: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
+    columns: tuple[str, ...] = PREPARED_COLUMNS,
 ) -> DataFrame:
     """The prepared order-line fact: typed, enriched with both lookups, measured and flagged.
 
     One row per source line; repeated positions stay separate rows. Missing text becomes 'N/A'.
+    Only ``columns`` are computed (a report asks for what it reads, so unused cells are never
+    parsed); the result is fenced (:func:`~bobina.operators.staging.fence`) so report filters on
+    parsed values do not re-run the parsing.
     """
     typed = _typed_lines(lines)
     m = measure_columns(typed)
@@ -183,7 +187,7 @@ def prepare_order_lines(
     flagged = measured.withColumns(status_columns(as_of))
     enriched = attach_payment_terms(attach_supplier_groups(flagged, groups), terms)
     na = F.lit(NOT_AVAILABLE)
-    return enriched.select(
+    full = enriched.select(
         "line_id", "order_no", "pos_no",
         F.coalesce("supplier_name", na).alias("supplier_name"),
         "supplier_group",
@@ -196,3 +200,4 @@ def prepare_order_lines(
         "order_qty", "open_qty", "delivered_qty", "spend", "price_hc", "open_value", "fill_rate",
         "is_open", "is_overdue", "is_risk", "days_late", "order_month", "order_year",
     )
+    return fence(full.select(*columns))

@@ -29,12 +29,25 @@ def po_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "po_lines", PO_LINES_REQUIRED)
 
 
-def prepared_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The prepared order-line fact of the folder's extracts."""
+# Columns of the prepared fact each report reads; only these are parsed.
+SUMMARY = ("spend", "is_open", "is_overdue", "open_value", "order_no", "supplier_name", "part_no",
+           "delivered_qty", "order_qty", "maturity_days", "supplier_country")
+SCORECARD = ("supplier_group", "supplier_name", "spend", "order_no", "open_value", "maturity_days", "fill_rate")
+BUYERS = ("buyer", "spend", "order_no", "supplier_name", "fill_rate", "maturity_days", "open_value")
+SUPPLIER_ABC = ("supplier_name", "spend", "order_no")
+ITEM_ABC = ("part_no", "part_name", "spend", "order_no", "price_hc")
+PRICES = ("line_id", "part_no", "part_name", "supplier_name", "order_date", "price_hc")
+SUPPLIER_VIEW = ("supplier_name", "spend", "order_no", "maturity_days", "is_open", "is_overdue",
+                 "open_value", "days_late", "fill_rate", "is_risk")
+
+
+def prepared_lines(spark: SparkSession, folder: str, columns: tuple[str, ...] = ops.PREPARED_COLUMNS) -> DataFrame:
+    """The prepared order-line fact of the folder's extracts, limited to ``columns``."""
     return ops.prepare_order_lines(
         po_lines(spark, folder),
         read_table(spark, folder, "supplier_groups"),
         read_table(spark, folder, "payment_terms"),
+        columns=tuple(dict.fromkeys(columns)),
     )
 
 
@@ -73,121 +86,121 @@ def attach_payment_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return filter_facets(prepared_lines(spark, folder), STANDARD_ORDER_SELECTION).select(
+    return filter_facets(prepared_lines(spark, folder, ("line_id", "spend", *STANDARD_ORDER_SELECTION)), STANDARD_ORDER_SELECTION).select(
         "line_id", "order_year", "currency", "spend")
 
 
 def order_facets(spark: SparkSession, folder: str) -> DataFrame:
-    return facet_values(prepared_lines(spark, folder), ORDER_FACETS, numeric=("order_year",))
+    return facet_values(prepared_lines(spark, folder, ORDER_FACETS), ORDER_FACETS, numeric=("order_year",))
 
 
 def spend_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.spend_summary(prepared_lines(spark, folder))
+    return reports.spend_summary(prepared_lines(spark, folder, SUMMARY))
 
 
 def spend_summary_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.spend_summary_approx(prepared_lines(spark, folder))
+    return reports.spend_summary_approx(prepared_lines(spark, folder, SUMMARY))
 
 
 def spend_summary_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.spend_summary_by_year(prepared_lines(spark, folder))
+    return reports.spend_summary_by_year(prepared_lines(spark, folder, (*SUMMARY, "order_year")))
 
 
 def monthly_spend(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.monthly_spend(prepared_lines(spark, folder))
+    return reports.monthly_spend(prepared_lines(spark, folder, ("order_month", "spend")))
 
 
 def backlog_aging(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.backlog_aging(prepared_lines(spark, folder))
+    return reports.backlog_aging(prepared_lines(spark, folder, ("is_open", "days_late", "open_value")))
 
 
 def supplier_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.supplier_scorecard(prepared_lines(spark, folder))
+    return reports.supplier_scorecard(prepared_lines(spark, folder, SCORECARD))
 
 
 def supplier_scorecard_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.supplier_scorecard_report(prepared_lines(spark, folder))
+    return reports.supplier_scorecard_report(prepared_lines(spark, folder, SCORECARD))
 
 
 def buyer_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.buyer_scorecard(prepared_lines(spark, folder))
+    return reports.buyer_scorecard(prepared_lines(spark, folder, BUYERS))
 
 
 def payment_days_by_supplier(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.payment_days_by_supplier(prepared_lines(spark, folder))
+    return reports.payment_days_by_supplier(prepared_lines(spark, folder, ("maturity_days", "supplier_name", "spend", "order_no")))
 
 
 def payment_days_by_group(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.payment_days_by_group(prepared_lines(spark, folder))
+    return reports.payment_days_by_group(prepared_lines(spark, folder, ("maturity_days", "supplier_group", "spend")))
 
 
 def follow_up_list(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.follow_up_list(prepared_lines(spark, folder))
+    return reports.follow_up_list(prepared_lines(spark, folder, (*reports.FOLLOW_UP_COLUMNS, "is_open", "is_overdue")))
 
 
 def abc_suppliers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.abc_suppliers(prepared_lines(spark, folder))
+    return reports.abc_suppliers(prepared_lines(spark, folder, SUPPLIER_ABC))
 
 
 def abc_items(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.abc_items(prepared_lines(spark, folder))
+    return reports.abc_items(prepared_lines(spark, folder, ITEM_ABC))
 
 
 def pareto_suppliers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.pareto_suppliers(prepared_lines(spark, folder))
+    return reports.pareto_suppliers(prepared_lines(spark, folder, SUPPLIER_ABC))
 
 
 def pareto_items(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.pareto_items(prepared_lines(spark, folder))
+    return reports.pareto_items(prepared_lines(spark, folder, ITEM_ABC))
 
 
 def top_groups_overview(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_groups_overview(prepared_lines(spark, folder))
+    return reports.top_groups_overview(prepared_lines(spark, folder, ("supplier_group", "spend")))
 
 
 def top_groups_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_groups_scorecard(prepared_lines(spark, folder))
+    return reports.top_groups_scorecard(prepared_lines(spark, folder, SCORECARD))
 
 
 def top_buyers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_buyers(prepared_lines(spark, folder))
+    return reports.top_buyers(prepared_lines(spark, folder, ("buyer", "spend", "order_no")))
 
 
 def top_backlog_suppliers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_backlog_suppliers(prepared_lines(spark, folder))
+    return reports.top_backlog_suppliers(prepared_lines(spark, folder, ("is_open", "supplier_name", "open_value")))
 
 
 def top_overdue_suppliers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_overdue_suppliers(prepared_lines(spark, folder))
+    return reports.top_overdue_suppliers(prepared_lines(spark, folder, ("is_overdue", "supplier_name", "open_value", "days_late")))
 
 
 def supplier_360(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.supplier_360(prepared_lines(spark, folder))
+    return reports.supplier_360(prepared_lines(spark, folder, SUPPLIER_VIEW))
 
 
 def part_price_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return prices.part_price_stats(prepared_lines(spark, folder))
+    return prices.part_price_stats(prepared_lines(spark, folder, PRICES))
 
 
 def price_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return prices.price_changes(prepared_lines(spark, folder))
+    return prices.price_changes(prepared_lines(spark, folder, PRICES))
 
 
 def price_risers(spark: SparkSession, folder: str) -> DataFrame:
-    return prices.price_risers(prepared_lines(spark, folder))
+    return prices.price_risers(prepared_lines(spark, folder, PRICES))
 
 
 def price_fallers(spark: SparkSession, folder: str) -> DataFrame:
-    return prices.price_fallers(prepared_lines(spark, folder))
+    return prices.price_fallers(prepared_lines(spark, folder, PRICES))
 
 
 def radar_price_movers(spark: SparkSession, folder: str) -> DataFrame:
-    return prices.radar_price_movers(prepared_lines(spark, folder))
+    return prices.radar_price_movers(prepared_lines(spark, folder, PRICES))
 
 
 def price_history(spark: SparkSession, folder: str) -> DataFrame:
-    return prices.price_history(prepared_lines(spark, folder))
+    return prices.price_history(prepared_lines(spark, folder, PRICES))
 
 
 def part_price_overview(spark: SparkSession, folder: str) -> DataFrame:
-    return prices.part_price_overview(prepared_lines(spark, folder))
+    return prices.part_price_overview(prepared_lines(spark, folder, PRICES))
