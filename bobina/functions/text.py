@@ -74,12 +74,27 @@ def _char_class(chars: str) -> str:
     return "[" + "".join(f"\\x{{{ord(c):x}}}" for c in chars) + "]"
 
 
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+@lru_cache(maxsize=1)
+def _expansion_sql() -> tuple[str, str]:
+    """SQL text of the expansion map and the regex class of its keys (built once)."""
+    _, _, expansions = _fold_tables()
+    keys = sorted(expansions)
+    map_sql = "map_from_arrays(array({}), array({}))".format(
+        ", ".join(_sql_string(k) for k in keys), ", ".join(_sql_string(expansions[k]) for k in keys))
+    return map_sql, _char_class("".join(keys))
+
+
 def fold_to_ascii(col: Column) -> Column:
     """NFKD-decompose and keep only ASCII characters."""
-    from_chars, to_chars, expansions = _fold_tables()
-    expand_map = F.create_map(*[F.lit(x) for kv in sorted(expansions.items()) for x in kv])
+    from_chars, to_chars, _ = _fold_tables()
+    map_sql, key_class = _expansion_sql()
+    expand_map = F.expr(map_sql)
     expanded = F.when(
-        col.rlike(_char_class("".join(sorted(expansions)))),
+        col.rlike(key_class),
         F.array_join(
             F.transform(
                 F.regexp_extract_all(col, F.lit("(?s)(.)"), 1),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from bobina.functions.dates import parse_dates
 from bobina.functions.numbers import coerce_number
 from bobina.functions.text import strip_ws
+from bobina.operators.joins import join_small
 from bobina.operators.staging import fence
 from bobina.sources.tables import (
     PAYMENT_TERMS_SCHEMA, PO_LINES_REQUIRED, PO_LINES_SCHEMA, SUPPLIER_GROUPS_SCHEMA, conform,
@@ -24,8 +25,6 @@ from bobina.sources.tables import (
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1)
 NO_GROUP = "Sem grupo"
 NOT_AVAILABLE = "N/A"
-# Lookups with at most this many rows are broadcast; larger ones are joined by shuffle.
-BROADCAST_MAX_ROWS = 1_000_000
 
 DATE_COLUMNS = ("order_date", "desired_date", "conf_date", "delivery_date")
 NUMBER_COLUMNS = ("order_qty", "open_qty", "delivered_qty", "pos_value", "price_hc", "price", "conv_rate")
@@ -36,12 +35,6 @@ def lookup_key(col: Column) -> Column:
     return F.regexp_replace(strip_ws(col.cast("string")), r"\.0$", "")
 
 
-def join_lookup(fact: DataFrame, lookup: DataFrame, on: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Left-join a dimension, broadcasting it only when its row count is within ``max_rows``."""
-    small = lookup.limit(max_rows + 1).count() <= max_rows
-    return fact.join(F.broadcast(lookup) if small else lookup, on=on, how="left")
-
-
 def parse_order_dates(lines: DataFrame) -> DataFrame:
     """The four date cells of each line as ``timestamp_ntz``."""
     lines = conform(lines, PO_LINES_SCHEMA, PO_LINES_REQUIRED)
@@ -89,7 +82,7 @@ def attach_supplier_groups(lines: DataFrame, groups: DataFrame) -> DataFrame:
     """Add ``supplier_group`` by group code; 'Sem grupo' when unmatched or without description."""
     keyed = lines.withColumn("_group_key", lookup_key(F.col("supplier_group")))
     return (
-        join_lookup(keyed, supplier_group_lookup(groups), "_group_key")
+        join_small(keyed, supplier_group_lookup(groups), "_group_key")
         .withColumn("supplier_group", F.coalesce(F.col("_group_description"), F.lit(NO_GROUP)))
         .drop("_group_key", "_group_description")
     )
@@ -98,7 +91,7 @@ def attach_supplier_groups(lines: DataFrame, groups: DataFrame) -> DataFrame:
 def attach_payment_terms(lines: DataFrame, terms: DataFrame) -> DataFrame:
     """Add ``term_description`` and ``maturity_days`` by payment-term code; NULL when unmatched."""
     keyed = lines.withColumn("_term_key", lookup_key(F.col("payment_terms")))
-    return join_lookup(keyed, payment_term_lookup(terms), "_term_key").drop("_term_key")
+    return join_small(keyed, payment_term_lookup(terms), "_term_key").drop("_term_key")
 
 
 def measure_columns(typed: DataFrame) -> dict[str, Column]:
@@ -116,7 +109,7 @@ def measure_columns(typed: DataFrame) -> dict[str, Column]:
         "order_qty": order_qty,
         "open_qty": open_qty,
         "delivered_qty": delivered_qty,
-        "open_value": F.when(ordered, spend * open_qty / order_qty).otherwise(F.lit(0.0)),
+        "open_value": F.when(ordered, spend * (open_qty / order_qty)).otherwise(F.lit(0.0)),
         "fill_rate": F.when(ordered, delivered_qty / order_qty),
         "order_month": F.date_format(F.col("order_date"), "yyyy-MM"),
         "order_year": F.year(F.col("order_date")),
