@@ -17,8 +17,9 @@ from pyspark.sql import types as T
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files landing in ``folder`` as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
+    """Parquet files landing in ``folder`` (or any sub-folder, e.g. one per delivery) as a stream
+    with a declared schema."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:

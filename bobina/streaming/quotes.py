@@ -62,7 +62,7 @@ def skipped_workbooks(spark: SparkSession, table_dir: str) -> DataFrame:
 def run_quote_dedupe_incremental(spark: SparkSession, landing: str, table_dir: str, glob: str | None = None,
                                  max_files_per_trigger: int | None = None, available_now: bool = True):
     """Upsert quote workbooks landing in ``landing`` (Parquet cell files) into ``table_dir``."""
-    reader = spark.readStream.schema(QUOTE_CELLS_SCHEMA)
+    reader = spark.readStream.schema(QUOTE_CELLS_SCHEMA).option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
