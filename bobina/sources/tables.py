@@ -101,6 +101,9 @@ SCHEMAS = {
 }
 
 
+FACT_TABLES = ("po_lines", "receipts", "quote_cells")
+
+
 class MissingColumnsError(ValueError):
     """A source lacks columns a job cannot run without."""
 
@@ -125,7 +128,19 @@ def conform(df: DataFrame, schema: T.StructType, required: tuple[str, ...] = ())
     ])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores (for example one
+    large row group) over all cores; inputs with enough splits are left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, folder: str, name: str,
                required: tuple[str, ...] = ()) -> DataFrame:
-    """Read source table ``name`` from ``folder``, conformed to its declared schema."""
-    return conform(spark.read.parquet(table_path(folder, name)), SCHEMAS[name], required)
+    """Read source table ``name`` from ``folder``, conformed to its declared schema.
+
+    Fact tables (order lines, receipts, quote cells) are spread over the cluster's cores when they
+    arrive in fewer splits; the small lookups are read as they are.
+    """
+    df = conform(spark.read.parquet(table_path(folder, name)), SCHEMAS[name], required)
+    return spread(df) if name in FACT_TABLES else df
