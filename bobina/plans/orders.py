@@ -204,3 +204,15 @@ def price_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def part_price_overview(spark: SparkSession, folder: str) -> DataFrame:
     return prices.part_price_overview(prepared_lines(spark, folder, PRICES))
+
+
+def supplier_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Supplier names that fold to one matching key under several spellings, with line counts."""
+    from bobina.functions.text import normalize_key
+    names = (
+        po_lines(spark, folder).filter(F.col("supplier_name").isNotNull())
+        .groupBy("supplier_name").agg(F.count(F.lit(1)).alias("lines"))
+        .withColumn("supplier_key", normalize_key(F.col("supplier_name")))
+    )
+    keys = names.groupBy("supplier_key").agg(F.count(F.lit(1)).alias("spellings")).filter(F.col("spellings") > 1)
+    return names.join(keys, "supplier_key").select("supplier_key", "supplier_name", "lines", "spellings")

@@ -99,3 +99,8 @@ def filter_quotes(spark: SparkSession, folder: str) -> DataFrame:
 
 def quote_facets(spark: SparkSession, folder: str) -> DataFrame:
     return reports.quote_facets(deduped_offers(spark, folder))
+
+
+def workbooks_without_header(spark: SparkSession, folder: str) -> DataFrame:
+    """Quote workbooks whose header row is not found, with their best header score."""
+    return workbooks(spark, folder).headers.filter(F.col("header_row").isNull()).select("source", "score")
