@@ -185,3 +185,80 @@ pairs AS (SELECT l.part_no, l.part_name, l.supplier_name, p.order_date AS prev_d
           FROM n l JOIN n p ON l.part_no = p.part_no AND l.k = 1 AND p.k = 2)
 SELECT *, last_price / prev_price - 1 AS change_pct, last_price - prev_price AS change_brl FROM pairs WHERE prev_price <> 0""".replace("\n, kept AS", ", kept AS", 1)),
 }
+
+
+def _abc_sql(keys: str, order: str, extra: str = "") -> str:
+    return _with(f"""
+, s AS (SELECT {keys}, sum(CAST(spend AS DECIMAL(38,6))) AS spend, CAST(count(DISTINCT order_no) AS BIGINT) AS orders,
+               CAST(count(*) AS BIGINT) AS lines{extra} FROM prepared GROUP BY {keys}),
+r AS (SELECT *, sum(spend) OVER (ORDER BY spend DESC, {order} ROWS UNBOUNDED PRECEDING) AS cum,
+             sum(spend) OVER () AS total, row_number() OVER (ORDER BY spend DESC, {order}) AS rank FROM s)
+SELECT *, CASE WHEN total > 0 THEN CAST(spend AS DOUBLE) / CAST(total AS DOUBLE) ELSE 0 END AS share,
+       CASE WHEN total > 0 THEN CAST(cum AS DOUBLE) / CAST(total AS DOUBLE) ELSE 0 END AS cum_share,
+       CASE WHEN total <= 0 THEN 'A' WHEN cum * 100 <= total * 80 THEN 'A' WHEN cum * 100 <= total * 95 THEN 'B' ELSE 'C' END AS abc
+FROM r""")
+
+
+def _select_from(inner: str, columns: str, where: str = "") -> str:
+    """Wrap a WITH-query so a final projection (and filter) applies to its result."""
+    head, _, body = inner.rpartition("\nSELECT ")
+    return f"{head}\n, final AS (SELECT {body})\nSELECT {columns} FROM final {where}"
+
+
+_ITEMS = _abc_sql("part_no, part_name", "part_no, part_name", ", avg(price_hc) AS avg_price")
+_SUPPLIERS = _abc_sql("supplier_name", "supplier_name")
+_CHANGES = ORACLE_SQL["price_changes"]
+
+ORACLE_SQL.update({
+    "abc_items": _select_from(_ITEMS, "part_no, part_name, CAST(spend AS DOUBLE) AS spend, orders, lines, avg_price, "
+                                      "share, cum_share, abc, CAST(rank AS BIGINT) AS rank"),
+    "pareto_suppliers": _select_from(_SUPPLIERS, "supplier_name, CAST(spend AS DOUBLE) AS spend, cum_share * 100 AS cum_pct, "
+                                                 "abc, CAST(rank AS BIGINT) AS rank", "WHERE rank <= 20"),
+    "pareto_items": _select_from(_ITEMS, "part_no, part_name, CAST(spend AS DOUBLE) AS spend, cum_share * 100 AS cum_pct, "
+                                         "abc, CAST(rank AS BIGINT) AS rank", "WHERE rank <= 20"),
+    "top_groups_scorecard": ORACLE_SQL["top_groups_overview"].replace("rank <= 12", "rank <= 15"),
+    "top_overdue_suppliers": _with("""
+SELECT supplier_name, CAST(sum(CAST(open_value AS DECIMAL(38,6))) AS DOUBLE) AS overdue_value, avg(days_late) AS avg_days_late,
+       CAST(row_number() OVER (ORDER BY sum(CAST(open_value AS DECIMAL(38,6))) DESC, supplier_name) AS INT) AS rank
+FROM prepared WHERE is_overdue GROUP BY 1 QUALIFY rank <= 15"""),
+    "follow_up_list": _with("""
+SELECT line_id, order_no, pos_no, supplier_name, part_no, part_name, buyer, desired_date, conf_date, delivery_date,
+       order_qty, delivered_qty, open_qty, open_value, CAST(days_late AS BIGINT) AS days_late,
+       CAST(row_number() OVER (ORDER BY is_overdue DESC, days_late DESC, open_value DESC, line_id) AS BIGINT) AS rank
+FROM prepared WHERE is_open"""),
+    "supplier_360": _select_from(_abc_sql("supplier_name", "supplier_name", """,
+        CASE WHEN sum(spend) FILTER (WHERE maturity_days IS NOT NULL) <> 0 THEN
+             sum(spend * maturity_days) FILTER (WHERE maturity_days IS NOT NULL) / sum(spend) FILTER (WHERE maturity_days IS NOT NULL) END AS pmp,
+        CAST(coalesce(sum(CAST(open_value AS DECIMAL(38,6))) FILTER (WHERE is_open), 0) AS DOUBLE) AS open_value,
+        CAST(coalesce(sum(CAST(open_value AS DECIMAL(38,6))) FILTER (WHERE is_overdue), 0) AS DOUBLE) AS overdue_value,
+        avg(days_late) FILTER (WHERE is_overdue) AS avg_days_late, avg(fill_rate) AS fill_rate,
+        CAST(count(*) FILTER (WHERE is_risk) AS BIGINT) AS risk_lines"""),
+        "supplier_name, CAST(spend AS DOUBLE) AS spend, orders, abc, CAST(rank AS BIGINT) AS rank, pmp, open_value, "
+        "overdue_value, avg_days_late, fill_rate, risk_lines"),
+    "price_risers": _select_from(_CHANGES, "part_no, part_name, supplier_name, prev_price, last_price, change_pct, change_brl, "
+                                           "CAST(row_number() OVER (ORDER BY change_pct DESC, part_no) AS INT) AS rank",
+                                 "QUALIFY rank <= 20"),
+    "price_fallers": _select_from(_CHANGES, "part_no, part_name, supplier_name, prev_price, last_price, change_pct, change_brl, "
+                                            "CAST(row_number() OVER (ORDER BY change_pct ASC, part_no) AS INT) AS rank",
+                                  "QUALIFY rank <= 20"),
+    "radar_price_movers": _select_from(_CHANGES, "*", "").replace(
+        "SELECT * FROM final ",
+        "SELECT 'up' AS direction, CAST(row_number() OVER (ORDER BY change_pct DESC, part_no) AS INT) AS rank, part_no, change_pct, change_brl "
+        "FROM final QUALIFY rank <= 15 UNION ALL "
+        "SELECT 'down', CAST(row_number() OVER (ORDER BY change_pct ASC, part_no) AS INT) AS rank, part_no, change_pct, change_brl "
+        "FROM final QUALIFY rank <= 15"),
+    "price_history": _with("""
+SELECT line_id, part_no, order_date, price_hc, supplier_name,
+       CAST(row_number() OVER (PARTITION BY part_no ORDER BY order_date, line_id) AS BIGINT) AS seq
+FROM prepared WHERE order_date IS NOT NULL AND price_hc IS NOT NULL"""),
+    "filter_order_lines": _with("""
+SELECT line_id, order_year, currency, spend FROM prepared WHERE order_year IN (2025, 2026) AND currency IN ('EUR', 'USD')"""),
+    "order_facets": _with("""
+, v AS (SELECT DISTINCT 'order_year' AS facet, CAST(order_year AS VARCHAR) AS value, order_year AS num FROM prepared WHERE order_year IS NOT NULL
+        UNION ALL SELECT DISTINCT 'supplier_group', supplier_group, NULL FROM prepared
+        UNION ALL SELECT DISTINCT 'buyer', buyer, NULL FROM prepared
+        UNION ALL SELECT DISTINCT 'supplier_name', supplier_name, NULL FROM prepared
+        UNION ALL SELECT DISTINCT 'supplier_country', supplier_country, NULL FROM prepared
+        UNION ALL SELECT DISTINCT 'currency', currency, NULL FROM prepared)
+SELECT facet, value, CAST(row_number() OVER (PARTITION BY facet ORDER BY num NULLS LAST, value) AS INT) AS position FROM v"""),
+})

@@ -97,3 +97,31 @@ FROM clean"""),
     "supplier_ranking_ytd": _ranking("year(month_date) = year((SELECT max(month_date) FROM clean)) "
                                      "AND month_date <= (SELECT max(month_date) FROM clean)"),
 }
+
+ORACLE_SQL.update({
+    "filter_receipts": _with("""
+SELECT receipt_id, year, month, material_group, supplier FROM clean
+WHERE year IN (2025) AND material_group IN ('KRAFT', 'CARTAO') AND month IN (1, 2, 3)"""),
+    "receipts_latest_month": _with("""
+SELECT receipt_id, month_date, supplier, mat_description, quantity_kg, value_eur FROM clean
+WHERE month_date = (SELECT max(month_date) FROM clean)"""),
+    "receipts_year_to_date": _with("""
+SELECT receipt_id, month_date, supplier, mat_description, quantity_kg, value_eur FROM clean
+WHERE year(month_date) = year((SELECT max(month_date) FROM clean)) AND month_date <= (SELECT max(month_date) FROM clean)"""),
+    "monthly_volume_grid": _with("""
+, m AS (SELECT year, month, CAST(sum(CAST(quantity_kg AS DECIMAL(38,6))) AS DOUBLE) / 1000 AS quantity_ton,
+               CAST(sum(CAST(value_eur AS DECIMAL(38,6))) AS DOUBLE) / CAST(sum(CAST(quantity_kg AS DECIMAL(38,6))) AS DOUBLE) AS eur_per_kg
+        FROM clean GROUP BY 1, 2),
+g AS (SELECT y.year, CAST(x.month AS INT) AS month FROM (SELECT DISTINCT year FROM m) y, range(1, 13) x(month))
+SELECT g.year, g.month, ['jan', 'fev', 'mar', 'abr', 'mai', 'jun', 'jul', 'ago', 'set', 'out', 'nov', 'dez'][g.month] AS label,
+       coalesce(m.quantity_ton, 0) AS quantity_ton, m.eur_per_kg
+FROM g LEFT JOIN m USING (year, month)"""),
+    "receipt_facets": _with("""
+, v AS (SELECT DISTINCT 'year' AS facet, CAST(year AS VARCHAR) AS value, year AS num FROM clean
+        UNION ALL SELECT DISTINCT 'material_group', material_group, NULL FROM clean WHERE material_group IS NOT NULL
+        UNION ALL SELECT DISTINCT 'supplier', supplier, NULL FROM clean
+        UNION ALL SELECT DISTINCT 'month', CAST(month AS VARCHAR), month FROM clean)
+SELECT facet, value,
+       CASE WHEN facet = 'month' THEN ['jan', 'fev', 'mar', 'abr', 'mai', 'jun', 'jul', 'ago', 'set', 'out', 'nov', 'dez'][CAST(value AS INT)] ELSE value END AS label,
+       CAST(row_number() OVER (PARTITION BY facet ORDER BY num NULLS LAST, value) AS INT) AS position FROM v"""),
+})
