@@ -1,0 +1,45 @@
+"""The Spark quote pipeline against the plain-Python rules on the sample workbooks' cells."""
+
+import os
+
+import pytest
+
+from bobina.operators import quote_reports as reports
+from bobina.operators.quotes import OFFER_COLUMNS, QuoteWorkbooks
+from bobina.sources.tables import read_table
+from quote_reference import all_offers
+from reference_sql import same_rows
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
+def sample(request, spark, data_root):
+    cells = read_table(spark, os.path.join(data_root, request.param), "quote_cells")
+    rows = [r.asDict() for r in cells.collect()]
+    return QuoteWorkbooks(cells), all_offers(rows)
+
+
+def test_headers(sample):
+    wb, ref = sample
+    got = {r.source: (r.header_row, r.score) for r in wb.headers.collect()}
+    assert got == {s: (v[0], v[1]) for s, v in ref.items()}
+
+
+def test_bindings(sample):
+    wb, ref = sample
+    got = {(r.source, r.field): r.col_idx for r in wb.bindings.collect()}
+    assert got == {(s, f): c for s, v in ref.items() for f, c in v[2].items()}
+
+
+def test_clean_and_deduped(sample):
+    wb, ref = sample
+    for stage, index in ((wb.clean(), 4), (wb.deduped(), 5)):
+        got = [tuple(r) for r in stage.select(*OFFER_COLUMNS).collect()]
+        want = [tuple([s] + [row[c] for c in OFFER_COLUMNS[1:]]) for s, v in ref.items() for row in v[index]]
+        ok, message = same_rows(got, want)
+        assert ok, message
+
+
+def test_audit(sample):
+    wb, ref = sample
+    got = {r.source: (r.original_count, r.final_count) for r in reports.quote_audit(wb.headers, wb.below, wb.deduped()).collect()}
+    assert got == {s: (len(v[3]), len(v[5])) for s, v in ref.items() if v[0] is not None}
