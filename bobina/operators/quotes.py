@@ -76,10 +76,11 @@ ASSUMPTION_CELLS = (
 
 
 def sheet_cells(cells: DataFrame, sheet: str) -> DataFrame:
-    """Cells of one sheet. Copies of a cell may occur; every step below is insensitive to them
-    (maxima, distinct counts) or removes them where it emits cells."""
+    """Non-empty cells of one sheet (a cell without a value is an empty cell). Copies of a cell
+    may occur; every step below is insensitive to them (maxima, distinct counts) or removes them
+    where it emits cells."""
     cells = conform(cells, QUOTE_CELLS_SCHEMA)
-    return cells.filter(F.col("sheet") == sheet)
+    return cells.filter((F.col("sheet") == sheet) & F.col("value").isNotNull())
 
 
 def detect_header_rows(cells: DataFrame) -> DataFrame:
