@@ -29,8 +29,10 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "bobin
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The session's setting is used whenever it exists. Only when it is unset (a local run) a fresh
-    folder is created and registered, so ``DataFrame.checkpoint`` and job outputs have a home.
+    The session's setting is used whenever it exists. Only when it is unset and the session runs
+    in local mode a fresh folder is created and registered, so ``DataFrame.checkpoint`` and job
+    outputs have a home; on a cluster an unset folder is an error, since executors need storage
+    they all share.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -42,6 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current is not None:
         # setCheckpointDir(root) checkpoints into a unique sub-folder of root.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder on storage shared by all executors")
     root = tempfile.mkdtemp(prefix="bobina-checkpoints-")
     spark.conf.set(CHECKPOINT_CONF, root)
     sc.setCheckpointDir(root)

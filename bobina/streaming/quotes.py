@@ -1,7 +1,7 @@
 """The deduplicated quotes table, maintained as quote workbooks arrive one by one.
 
-Every micro-batch holds the cells of the workbooks (sources) that landed. Each is analysed on its
-own (header detection through deduplication) and its offers are appended under the batch number,
+Every micro-batch holds the cells of the workbooks (sources) that landed; a workbook's cells land
+together in one delivery folder (one or more files). Each is analysed on its own (header detection through deduplication) and its offers are appended under the batch number,
 together with one version row per source (``has_header`` false records a skipped workbook). The
 current table is the offers of each source's latest version, so a re-sent workbook replaces its
 earlier version, and processing the same workbook again yields the same rows. Batch outputs are
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bobina.operators.quotes import OFFER_COLUMNS, QuoteWorkbooks
@@ -21,20 +21,22 @@ from bobina.session import run_folder
 from bobina.sources.tables import QUOTE_CELLS_SCHEMA
 
 
-def latest_file_cells(cells: DataFrame) -> DataFrame:
-    """Cells of the newest file of each source in a batch (by modification time, then path)."""
-    w = Window.partitionBy("source")
-    version = F.struct("_file_time", "_file")
-    return (
-        cells.withColumn("_latest", F.max(version).over(w))
-        .filter(version == F.col("_latest"))
-        .drop("_latest", "_file_time", "_file")
-    )
+def latest_delivery_cells(cells: DataFrame) -> DataFrame:
+    """Cells of the newest delivery of each source in a batch.
+
+    A delivery is the folder a file landed in (a workbook's cells may span several files of one
+    delivery). Deliveries are ordered by their newest file time, then by path.
+    """
+    with_delivery = cells.withColumn("_delivery", F.regexp_replace(F.col("_file"), "/[^/]*$", ""))
+    deliveries = with_delivery.groupBy("source", "_delivery").agg(F.max("_file_time").alias("_time"))
+    latest = deliveries.groupBy("source").agg(F.max(F.struct("_time", "_delivery")).alias("v")).select(
+        "source", F.col("v._delivery").alias("_delivery"))
+    return with_delivery.join(latest, ["source", "_delivery"], "left_semi").drop("_delivery", "_file_time", "_file")
 
 
 def upsert_batch(cells: DataFrame, batch_id: int, table_dir: str) -> None:
     """Analyse the workbooks of one batch and record their offers and versions."""
-    cells = latest_file_cells(cells)
+    cells = latest_delivery_cells(cells)
     wb = QuoteWorkbooks(cells)
     offers = wb.deduped().select(*OFFER_COLUMNS)
     offers.write.mode("overwrite").parquet(os.path.join(table_dir, "offers", f"batch_id={batch_id}"))
