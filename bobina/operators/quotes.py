@@ -18,6 +18,8 @@ shuffled by (source, row) keys.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -143,14 +145,19 @@ def promote_headers(cells: DataFrame, headers: DataFrame | None = None,
     )
 
 
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _alias_table() -> Column:
-    """Array literal of (field_order, field, alias_order, normalized alias)."""
-    return F.array(*[
-        F.struct(F.lit(fi).alias("field_order"), F.lit(field).alias("field"),
-                 F.lit(ai).alias("alias_order"), F.lit(normalize_key_py(alias)).alias("alias"))
+    """Array literal of (field_order, field, alias_order, normalized alias), as one SQL expression."""
+    items = ", ".join(
+        f"named_struct('field_order', {fi}, 'field', {_sql_text(field)}, "
+        f"'alias_order', {ai}, 'alias', {_sql_text(normalize_key_py(alias))})"
         for fi, (field, aliases) in enumerate(QUOTE_FIELDS)
         for ai, alias in enumerate(aliases)
-    ])
+    )
+    return F.expr(f"array({items})")
 
 
 def conform_quote_schema(names: DataFrame) -> DataFrame:
@@ -249,16 +256,32 @@ def derive_costs(rows: DataFrame) -> DataFrame:
 
 class QuoteWorkbooks:
     """The shared intermediate tables of one run over a cell table: header rows, header names,
-    field bindings, data cells and typed offers (with derived costs). Reports built from one
-    instance share these plans, so adaptive execution reuses their shuffles."""
+    field bindings, data cells and typed offers (with derived costs). Each is built on first use;
+    reports built from one instance share these plans, so adaptive execution reuses their
+    shuffles."""
 
     def __init__(self, cells: DataFrame):
         self.cells = cells
-        self.headers = detect_header_rows(cells)
-        self.names = header_names(cells, self.headers)
-        self.bindings = conform_quote_schema(self.names)
-        self.below = data_cells(cells, self.headers)
-        self.offers = derive_costs(offer_rows(self.below, self.bindings))
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        return detect_header_rows(self.cells)
+
+    @cached_property
+    def names(self) -> DataFrame:
+        return header_names(self.cells, self.headers)
+
+    @cached_property
+    def bindings(self) -> DataFrame:
+        return conform_quote_schema(self.names)
+
+    @cached_property
+    def below(self) -> DataFrame:
+        return data_cells(self.cells, self.headers)
+
+    @cached_property
+    def offers(self) -> DataFrame:
+        return derive_costs(offer_rows(self.below, self.bindings))
 
     def promoted(self) -> DataFrame:
         return promote_headers(self.cells, self.headers, self.names)
