@@ -12,7 +12,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bobina.operators import order_reports, quote_reports, receipts as receipt_ops
 from bobina.operators import quotes as quote_ops
@@ -20,7 +19,7 @@ from bobina.operators.orders import PREPARED_COLUMNS
 from bobina.plans import orders as order_plans
 from bobina.session import run_folder
 from bobina.sources.exports import export_csv, write_table
-from bobina.sources.tables import RECEIPTS_REQUIRED, conform, RECEIPTS_SCHEMA, table_path
+from bobina.sources.tables import RECEIPTS_REQUIRED, RECEIPTS_SCHEMA, conform, table_path
 
 
 def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:

@@ -2,9 +2,7 @@
 
 import datetime as dt
 import re
-import unicodedata
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

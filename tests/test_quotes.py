@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from bobina.operators import quote_reports as reports
 from bobina.operators import quotes as ops

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from bobina.operators import receipts as ops
 from bobina.sources.tables import MissingColumnsError, RECEIPTS_SCHEMA

@@ -7,7 +7,6 @@ import os
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from bobina.sources.exports import BOM, export_csv, read_csv_export
 from bobina.sources.tables import MissingColumnsError, PO_LINES_SCHEMA, conform

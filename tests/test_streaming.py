@@ -3,7 +3,6 @@ and after the last round the result equals the batch report over all rows."""
 
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from bobina.operators import order_reports, orders as order_ops, receipts as receipt_ops
