@@ -180,9 +180,10 @@ DETAIL_COLUMNS = (
 
 
 def receipt_detail(clean: DataFrame) -> DataFrame:
-    """Cleaned receipts in report order (year, month, supplier, material, receipt) with rank."""
+    """Cleaned receipts in report order (year, month, supplier, material, receipt; missing
+    material texts last) with rank."""
     r = ranked(clean.select(*DETAIL_COLUMNS), order=[
-        F.col("year").asc(), F.col("month").asc(), F.col("supplier").asc_nulls_first(),
-        F.col("mat_description").asc_nulls_first(), F.col("receipt_id").asc(),
+        F.col("year").asc(), F.col("month").asc(), F.col("supplier").asc_nulls_last(),
+        F.col("mat_description").asc_nulls_last(), F.col("receipt_id").asc(),
     ])
     return r.select(*DETAIL_COLUMNS, "rank")

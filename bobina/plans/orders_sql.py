@@ -262,3 +262,26 @@ SELECT line_id, order_year, currency, spend FROM prepared WHERE order_year IN (2
         UNION ALL SELECT DISTINCT 'currency', currency, NULL FROM prepared)
 SELECT facet, value, CAST(row_number() OVER (PARTITION BY facet ORDER BY num NULLS LAST, value) AS INT) AS position FROM v"""),
 })
+
+PREPARED_SQL = _with("""
+SELECT line_id, order_no, pos_no, supplier_name, supplier_group, supplier_country, buyer, currency, part_no, part_name,
+       term_description, maturity_days, order_date, desired_date, conf_date, delivery_date, order_qty, open_qty,
+       delivered_qty, spend, price_hc, open_value, fill_rate, is_open, is_overdue, is_risk,
+       CAST(days_late AS BIGINT) AS days_late, order_month, order_year
+FROM prepared""")
+
+
+def br_number_sql(x: str, decimals: int) -> str:
+    """pt-BR number text: '.' groups thousands, ',' marks decimals."""
+    return f"translate(format('{{:,.{decimals}f}}', CAST({x} AS DOUBLE)), ',.', '.,')"
+
+
+ORACLE_SQL["supplier_scorecard_report"] = _select_from(
+    ORACLE_SQL["supplier_scorecard"],
+    "supplier_group, supplier_name, "
+    f"CASE WHEN spend IS NULL THEN '-' ELSE 'R$ ' || {br_number_sql('spend', 0)} END AS spend_text, "
+    f"CASE WHEN orders IS NULL THEN '-' ELSE {br_number_sql('orders', 0)} END AS orders_text, "
+    f"CASE WHEN lines IS NULL THEN '-' ELSE {br_number_sql('lines', 0)} END AS lines_text, "
+    f"CASE WHEN open_value IS NULL THEN '-' ELSE 'R$ ' || {br_number_sql('open_value', 0)} END AS open_value_text, "
+    "maturity_days, pmp, fill_rate",
+)

@@ -3,7 +3,7 @@ cleaning rules are re-stated in SQL so the Spark jobs can be checked independent
 
 from __future__ import annotations
 
-from bobina.plans.orders_sql import date_sql, trim_sql
+from bobina.plans.orders_sql import br_number_sql, date_sql, trim_sql
 
 
 def amount_sql(x: str) -> str:
@@ -125,3 +125,15 @@ SELECT facet, value,
        CASE WHEN facet = 'month' THEN ['jan', 'fev', 'mar', 'abr', 'mai', 'jun', 'jul', 'ago', 'set', 'out', 'nov', 'dez'][CAST(value AS INT)] ELSE value END AS label,
        CAST(row_number() OVER (PARTITION BY facet ORDER BY num NULLS LAST, value) AS INT) AS position FROM v"""),
 })
+
+ORACLE_SQL["receipt_detail"] = _with("""
+SELECT receipt_id, year, month, supplier, mat_description, quantity_kg, value_eur, eur_per_kg, material_group,
+       CAST(row_number() OVER (ORDER BY year, month, supplier NULLS LAST, mat_description NULLS LAST, receipt_id) AS BIGINT) AS rank
+FROM clean""")
+
+
+ORACLE_SQL["format_supplier_ranking"] = "SELECT supplier, " + ", ".join(
+    f"coalesce({br_number_sql(col, d)}, '') AS {name}"
+    for col, d, name in (("quantity_kg", 0, "quantity_kg_text"), ("value_eur", 0, "value_eur_text"),
+                         ("price_avg", 2, "price_avg_text"), ("share_pct", 1, "share_text"))
+) + " FROM (" + ORACLE_SQL["supplier_ranking_latest_month"] + ")"
