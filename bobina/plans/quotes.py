@@ -13,6 +13,7 @@ from bobina.sources.tables import read_table
 
 
 def raw_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw workbook cells, conformed to the declared layout."""
     return read_table(spark, folder, "quote_cells")
 
 
@@ -27,18 +28,22 @@ def deduped_offers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def detect_header_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Header row and score of each workbook's quote sheet."""
     return workbooks(spark, folder).headers
 
 
 def promote_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every quote-sheet cell below the header, named by its column header."""
     return workbooks(spark, folder).promoted()
 
 
 def conform_quote_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Binding of each workbook's headers to the canonical quote fields."""
     return workbooks(spark, folder).bindings
 
 
 def extract_assumptions(spark: SparkSession, folder: str) -> DataFrame:
+    """The five cost assumptions of each workbook."""
     return ops.extract_assumptions(raw_cells(spark, folder))
 
 
@@ -56,48 +61,59 @@ def parse_quote_amounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def derive_quote_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost fields of every data row, derived where the workbook lacks them."""
     return workbooks(spark, folder).offers.select("source", "row_idx", "tco_kg", "pv_kg", "tco_m2", "pv_m2")
 
 
 def clean_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed offer rows that have paper type, supplier and a price."""
     return workbooks(spark, folder).clean().select(*ops.OFFER_COLUMNS)
 
 
 def dedupe_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest row of each distinct offer per workbook."""
     return deduped_offers(spark, folder).select(*ops.OFFER_COLUMNS)
 
 
 def quote_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated offers ranked cheapest first per workbook."""
     return reports.quote_comparison(deduped_offers(spark, folder))
 
 
 def ranked_quotes_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranked offers as Brazilian export text."""
     return reports.ranked_quotes_export(quote_comparison(spark, folder))
 
 
 def quote_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per workbook: offer rows in, rows kept, removed and reduction in percent."""
     wb = workbooks(spark, folder)
     return reports.quote_audit(wb.headers, wb.below, wb.deduped())
 
 
 def supplier_mean_tco(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean TCO per kg of each supplier per workbook, cheapest first."""
     return reports.supplier_mean_tco(deduped_offers(spark, folder))
 
 
 def quote_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per workbook: best present values, best supplier, paper types, latest date, offers."""
     return reports.quote_summary(deduped_offers(spark, folder))
 
 
 def best_offer_per_paper(spark: SparkSession, folder: str) -> DataFrame:
+    """Per workbook, paper type and grammage: the cheapest offer per m²."""
     return reports.best_offer_per_paper(deduped_offers(spark, folder))
 
 
 def filter_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated offers of the standard selection (offset or couché brilho, 90 or 115 g/m²)."""
     return reports.filter_quotes(deduped_offers(spark, folder)).select(
         "source", "row_idx", "paper_type", "gsm", "supplier")
 
 
 def quote_facets(spark: SparkSession, folder: str) -> DataFrame:
+    """Selectable values per quote facet, cascading from the paper-type selection."""
     return reports.quote_facets(deduped_offers(spark, folder))
 
 

@@ -9,4 +9,5 @@ from bobina.sources.workbooks import workbook_freshness as freshness
 
 
 def workbook_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Last update of every source workbook (document date, else file time) with its text."""
     return freshness(read_table(spark, folder, "workbooks"))
