@@ -3,8 +3,9 @@
 A window with no ``partitionBy`` (or one whose partition holds a third of the data) runs in one
 task. :func:`ranked` computes exact 1-based ranks and running sums over any number of rows instead:
 
-1. rows are range-partitioned on (group, order) into slices, and the slice number is pinned by a
-   reliable checkpoint, so retries and both uses below see the same slices;
+1. rows are range-partitioned on (group, order) into slices, and the slice number is pinned by
+   writing the rows with it as a Parquet table in a run folder under the shared checkpoint root
+   (``spark.checkpoint.dir``), so retries and both uses below read the same slices;
 2. per (group, slice) counts and sums are aggregated (at most groups + slices rows) and turned into
    offsets by a window over each group's slices;
 3. each slice ranks its own rows and adds the offsets of the slices before it.
@@ -21,7 +22,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bobina.session import checkpoint_root
+from bobina.session import run_folder
 
 EXACT = "decimal(38,6)"
 
@@ -61,13 +62,13 @@ def ranked(
     n = slices or _slices(df)
     value_cols = {name: f"_v_{i}" for i, name in enumerate(running)}
     base = df.withColumns({value_cols[name]: expr for name, expr in running.items()}) if running else df
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
     range_keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
-    stable = (
-        base.repartitionByRange(n, *range_keys)
-        .withColumn("_slice", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    pinned = run_folder(spark, "ranked")
+    (base.repartitionByRange(n, *range_keys)
+     .withColumn("_slice", F.spark_partition_id())
+     .write.parquet(pinned))
+    stable = spark.read.parquet(pinned)
     stats = stable.groupBy(*groups, "_slice").agg(
         F.count(F.lit(1)).alias("_count"),
         *[F.sum(c).alias(f"_s{c}") for c in value_cols.values()],
