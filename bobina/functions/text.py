@@ -70,22 +70,38 @@ def _fold_tables() -> tuple[str, str, dict[str, str]]:
     return "".join(singles_from), "".join(singles_to), expansions
 
 
-def _char_class(chars: str) -> str:
-    return "[" + "".join(f"\\x{{{ord(c):x}}}" for c in chars) + "]"
-
-
 def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _ranges_class(code_points: list[int]) -> str:
+    """Regex class of sorted code points, consecutive ones merged into ranges."""
+    parts, start, prev = [], None, None
+    for cp in code_points + [None]:
+        if start is not None and (cp is None or cp != prev + 1):
+            parts.append(f"\\x{{{start:x}}}" if start == prev else f"\\x{{{start:x}}}-\\x{{{prev:x}}}")
+            start = None
+        if cp is not None and start is None:
+            start = cp
+        prev = cp
+    return "[" + "".join(parts) + "]"
+
+
+# Characters from here on are rare in the data; one range covers them in the expansion guard.
+_RARE_FROM = 0x250
+
+
 @lru_cache(maxsize=1)
 def _expansion_sql() -> tuple[str, str]:
-    """SQL text of the expansion map and the regex class of its keys (built once)."""
+    """SQL text of the expansion map, and a cheap regex class that matches every character that
+    may expand (the expanding characters below U+0250, merged into ranges, and all above)."""
     _, _, expansions = _fold_tables()
     keys = sorted(expansions)
     map_sql = "map_from_arrays(array({}), array({}))".format(
         ", ".join(_sql_string(k) for k in keys), ", ".join(_sql_string(expansions[k]) for k in keys))
-    return map_sql, _char_class("".join(keys))
+    low = [ord(k) for k in keys if ord(k) < _RARE_FROM]
+    guard = _ranges_class(low)[:-1] + f"\\x{{{_RARE_FROM:x}}}-\\x{{10ffff}}]"
+    return map_sql, guard
 
 
 def fold_to_ascii(col: Column) -> Column:

@@ -260,11 +260,14 @@ class QuoteWorkbooks:
     reports built from one instance share these plans, so adaptive execution reuses their
     shuffles."""
 
-    def __init__(self, cells: DataFrame):
+    def __init__(self, cells: DataFrame, headers: DataFrame | None = None):
         self.cells = cells
+        if headers is not None:
+            self.headers = headers
 
     @cached_property
     def headers(self) -> DataFrame:
+        """Header row per workbook; pass a written copy to the constructor to reuse it."""
         return detect_header_rows(self.cells)
 
     @cached_property
