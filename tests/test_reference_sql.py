@@ -11,9 +11,10 @@ CASES = [(orders, n, s) for n, s in orders_sql.ORACLE_SQL.items()] + [
     (receipts, n, s) for n, s in receipts_sql.ORACLE_SQL.items()]
 
 
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
 @pytest.mark.parametrize("module,name,sql", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference_sql(spark, data_root, module, name, sql):
-    folder = os.path.join(data_root, "sf0.001")
+def test_matches_reference_sql(spark, data_root, module, name, sql, sample):
+    folder = os.path.join(data_root, sample)
     columns, expected = duckdb_rows(folder, sql)
     df = getattr(module, name)(spark, folder)
     assert sorted(df.columns) == sorted(columns)
