@@ -10,7 +10,7 @@ import pytest
 
 from bobina.sources.exports import BOM, export_csv, read_csv_export
 from bobina.sources.tables import MissingColumnsError, PO_LINES_SCHEMA, conform
-from bobina.sources.workbooks import decode_workbook, scan_workbooks, workbook_freshness
+from bobina.sources.workbooks import decode_workbook, scan_workbooks, workbook_freshness, workbook_properties
 
 
 def test_csv_export_has_bom_and_round_trips(spark, scratch):
@@ -87,3 +87,11 @@ def test_freshness_prefers_document_date(spark):
     got = {r.source: (r.last_update, r.last_update_text) for r in workbook_freshness(df).collect()}
     assert got == {"a": (dt.datetime(2025, 1, 2, 3, 4), "02/01/2025"), "b": (dt.datetime(2025, 2, 1, 23, 59), "01/02/2025"),
                    "c": (None, "N/A")}
+
+
+def test_workbook_properties(spark, scratch):
+    with open(os.path.join(scratch, "a.xlsx"), "wb") as f:
+        f.write(tiny_workbook())
+    row = workbook_properties(spark, scratch).first()
+    assert (row.source, row.doc_modified, row.size_bytes) == ("a.xlsx", dt.datetime(2025, 3, 1, 10, 0), len(tiny_workbook()))
+    assert row.file_mtime is not None
