@@ -6,7 +6,7 @@ gives '2,67' and 0.125 gives '0,12'. All formats are column expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bobina.functions.numbers import coerce_number
@@ -46,3 +46,25 @@ def br_date(col: Column, null_text: str = "") -> Column:
 def month_label(month: Column) -> Column:
     """Short month name for a month number 1-12, NULL otherwise."""
     return F.element_at(F.array(*[F.lit(m) for m in MONTH_LABELS]), month.cast("int"))
+
+
+def br_percent(col: Column, decimals: int = 1, null_text: str = "-") -> Column:
+    """A 0-1 ratio as percent text, x 100 without grouping: ``0.1234`` -> ``'12,3%'``; NULL -> ``'-'``."""
+    text = F.translate(F.format_string(f"%.{decimals}f", F.bround(col.cast("double") * 100, decimals)), ".", ",")
+    return F.when(col.isNull(), F.lit(null_text)).otherwise(F.concat(text, F.lit("%")))
+
+
+def format_report(df: DataFrame, spec: dict[str, str]) -> DataFrame:
+    """Render report columns as text by ``spec``: ``{column: kind}`` with kind one of
+    ``decimal`` (2 places), ``integer`` (grouped), ``brl``, ``percent`` (0-1 ratio) or ``date``.
+    Other columns are kept as they are."""
+    render = {
+        "decimal": lambda c: br_number(c, 2),
+        "integer": lambda c: br_number(c, 0),
+        "brl": brl,
+        "percent": br_percent,
+        "date": br_date,
+    }
+    return df.select(*[
+        render[spec[c]](F.col(c)).alias(c) if c in spec else F.col(c) for c in df.columns
+    ])

@@ -131,3 +131,13 @@ def test_formats(spark):
     assert column(spark, [2.5, 3.5, 1234.0], lambda c: br_number(c, 0), "double") == ["2", "4", "1.234"]
     assert column(spark, [1234.4, -5.0, None], brl, "double") == ["R$ 1.234", "R$ -5", "-"]
     assert column(spark, ["30", "30/60/90", None, "1234"], br_integer_or_text) == ["30", "30/60/90", "", "1.234"]
+
+
+def test_percent_and_report_formats(spark):
+    from bobina.functions.formats import br_percent, format_report
+
+    assert column(spark, [0.1234, 1.0, None, -0.05], br_percent, "double") == ["12,3%", "100,0%", "-", "-5,0%"]
+    df = spark.createDataFrame([(1234.5, 3, 0.5, dt.date(2024, 1, 31), "x")],
+                               "v double, n int, p double, d date, t string")
+    row = format_report(df, {"v": "decimal", "n": "integer", "p": "percent", "d": "date"}).first()
+    assert tuple(row) == ("1.234,50", "3", "50,0%", "31/01/2024", "x")
