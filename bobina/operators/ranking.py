@@ -28,8 +28,9 @@ EXACT = "decimal(38,6)"
 
 
 def exact(col: Column) -> Column:
-    """A money or quantity value as an exact decimal, so sums do not depend on row order."""
-    return col.cast(EXACT)
+    """A money or quantity value as an exact decimal, so sums do not depend on row order.
+    Values beyond the decimal range (absurd cells such as '1e40') become NULL instead of failing."""
+    return col.try_cast(EXACT)
 
 
 def exact_sum(col: Column) -> Column:
