@@ -74,6 +74,11 @@ def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def fold_tables() -> tuple[str, str, dict[str, str]]:
+    """The generated NFKD-to-ASCII tables (see :func:`_fold_tables`), for other engines' SQL."""
+    return _fold_tables()
+
+
 def _ranges_class(code_points: list[int]) -> str:
     """Regex class of sorted code points, consecutive ones merged into ranges."""
     parts, start, prev = [], None, None

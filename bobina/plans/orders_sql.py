@@ -285,3 +285,29 @@ ORACLE_SQL["supplier_scorecard_report"] = _select_from(
     f"CASE WHEN open_value IS NULL THEN '-' ELSE 'R$ ' || {br_number_sql('open_value', 0)} END AS open_value_text, "
     "maturity_days, pmp, fill_rate",
 )
+
+
+def _duck_text(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def normalize_sql(x: str) -> str:
+    """Matching key in DuckDB: NULL -> '', strip, lower-case, NFKD to ASCII, blanks collapsed.
+    Uses the same generated tables as the Spark expression."""
+    from bobina.functions.text import fold_tables
+
+    from_chars, to_chars, expansions = fold_tables()
+    pairs = ", ".join(f"{_duck_text(k)}: {_duck_text(v)}" for k, v in sorted(expansions.items()))
+    empty = "''"
+    text = f"lower({trim_sql(f'coalesce(CAST({x} AS VARCHAR), {empty})')})"
+    expanded = (f"coalesce(list_aggregate(list_transform(string_split({text}, ''), "
+                f"lambda c: coalesce(MAP {{{pairs}}}[c], c)), 'string_agg', ''), '')")
+    folded = (f"regexp_replace(translate({expanded}, {_duck_text(from_chars)}, {_duck_text(to_chars)}), "
+              "'[^\\x00-\\x7f]', '', 'g')")
+    return f"regexp_replace({folded}, '[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f ]+', ' ', 'g')"
+
+
+ORACLE_SQL["normalize_supplier_keys"] = (
+    f"SELECT supplier_name, {normalize_sql('supplier_name')} AS supplier_key, CAST(count(*) AS BIGINT) AS lines "
+    "FROM po_lines GROUP BY supplier_name"
+)
