@@ -17,6 +17,9 @@ SLICE_BYTES = 1 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# Letters in lower case; every other ASCII character separates words.
+FOLD = np.arange(256, dtype=np.uint8)
+FOLD[:128] = [ord(chr(c).lower()) if chr(c).isalpha() else 0x20 for c in range(128)]
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -63,8 +66,19 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def words_of(texts: pa.Array) -> Words:
+def folded(data: np.ndarray) -> np.ndarray:
+    """Letters without case: ASCII, and the Latin letters that UTF-8 writes with a first byte C3."""
+    out = FOLD[data]
+    accented = np.flatnonzero(data[:-1] == 0xC3) + 1
+    accented = accented[(data[accented] < 0x9F) & (data[accented] != 0x97)]
+    out[accented] |= 0x20
+    return out
+
+
+def words_of(texts: pa.Array, fold: bool = False) -> Words:
+    """The words of all texts; with ``fold``, runs of letters without case."""
     data, offsets = utf8(texts)
+    data = folded(data) if fold else data
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~IS_SPACE[data]
     begins = inside[1:-1] & ~inside[:-2]
