@@ -14,6 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from bobina.llm.corpus import read_documents
 from bobina.llm.samples import remainder
@@ -90,8 +91,8 @@ def proportions(likelihood: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def predict_languages(docs: DataFrame, languages: list[str], model: np.ndarray) -> DataFrame:
-    """Add lang_pred, score (that language's share of the words) and languages (all selected ones,
-    largest share first) to ``docs``. Texts that are NULL or have no letter get ``und`` and 0."""
+    """Replace ``text`` by lang_pred, score (that language's share of the words) and languages (all
+    selected ones, largest share first). Texts that are NULL or have no letter get ``und`` and 0."""
     table = np.ascontiguousarray(model.T)
     names = np.array([*languages, UNDETERMINED], object)
 
@@ -120,8 +121,8 @@ def predict_languages(docs: DataFrame, languages: list[str], model: np.ndarray)
                                        pa.array(score), pa.array(several, pa.list_(pa.string()))],
                                       [*[c for c in part.schema.names if c != "text"], "lang_pred", "score", "languages"])
 
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
-    return docs.mapInArrow(run, f"{kept}, lang_pred string, score double, languages array<string>")
+    kept = StructType([f for f in docs.schema if f.name != "text"])
+    return docs.mapInArrow(run, kept.add("lang_pred", "string").add("score", "double").add("languages", ArrayType(StringType())))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bobina.llm.corpus import read_documents, read_labels, staged
 from bobina.llm.samples import fit_logistic, labelled, remainder
@@ -85,8 +86,8 @@ def mean_ratios(docs: DataFrame, words: np.ndarray, ratios: np.ndarray) -> DataF
                 kept = part.drop_columns(["text"])
                 yield pa.record_batch([*kept.columns, pa.array(mean)], [*kept.schema.names, "ratio"])
 
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
-    return docs.mapInArrow(run, f"{kept}, ratio double")
+    kept = StructType([f for f in docs.schema if f.name != "text"])
+    return docs.mapInArrow(run, kept.add("ratio", "double"))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, learns, min_docs: int = 3, max_words: int = 500_000) -> DataFrame:
