@@ -33,10 +33,16 @@ def donors() -> np.ndarray:
 
 def fingerprints(texts: pa.Array) -> np.ndarray:
     """128 packed bytes for each text; all zero for texts without words."""
-    found, first = shingles(words_of(texts))
-    doc = np.repeat(np.arange(len(texts)), np.diff(first))
+    bits = low_bits(*shingles(words_of(texts)))
+    return bits[:, ::2] << 4 | bits[:, 1::2]
+
+
+def low_bits(found: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The four low-order bits of every bin, for sets of hashes that stand one after the other."""
+    n = len(first) - 1
+    doc = np.repeat(np.arange(n), np.diff(first))
     empty = np.uint64((1 << 64) - 1)
-    bins = np.full(len(texts) * BINS, empty)
+    bins = np.full(n * BINS, empty)
     np.minimum.at(bins, doc * BINS + (found >> np.uint64(56)).astype(np.int64), found & np.uint64((1 << 56) - 1))
     bins = bins.reshape(-1, BINS)
     filled = bins != empty
@@ -52,7 +58,7 @@ def fingerprints(texts: pa.Array) -> np.ndarray:
     # Each bin hashes anew, so that bins with one borrowed value don't agree by chance together.
     bits = (mix(out ^ mix(np.arange(BINS, dtype=np.uint64))) & np.uint64(15)).astype(np.uint8)
     bits[~filled.any(1)] = 0
-    return bits[:, ::2] << 4 | bits[:, 1::2]
+    return bits
 
 
 def likeness(a: np.ndarray, b: np.ndarray, a_words: np.ndarray, b_words: np.ndarray) -> np.ndarray:

@@ -34,7 +34,7 @@ from bobina.session import run_folder
 WINDOW, GRAM = 50, 24
 BEFORE = WINDOW - GRAM  # the bytes of a string that may come before its anchor
 WIDTH = WINDOW + BEFORE
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
 BUCKET_BYTES = 16 << 20
 PART = 1 << 20
 PAD = 0xFF  # in no UTF-8 text
