@@ -50,7 +50,8 @@ def month_label(month: Column) -> Column:
 
 def br_percent(col: Column, decimals: int = 1, null_text: str = "-") -> Column:
     """A 0-1 ratio as percent text, x 100 without grouping: ``0.1234`` -> ``'12,3%'``; NULL -> ``'-'``."""
-    text = F.translate(F.format_string(f"%.{decimals}f", F.bround(col.cast("double") * 100, decimals)), ".", ",")
+    # Rounded from the double itself; the grouping commas go and the point becomes a comma.
+    text = F.translate(F.format_number(col.cast("double") * 100, decimals), ".,", ",")
     return F.when(col.isNull(), F.lit(null_text)).otherwise(F.concat(text, F.lit("%")))
 
 

@@ -27,8 +27,7 @@ def _amount_stages(repair_dots: bool):
     """The amount rule as three column steps: (strip) -> (keep digits and separators) -> (value)."""
 
     def kept_of(text: Column) -> Column:
-        noise_free = F.regexp_replace(text, r"R\$|\$|€|%| ", "")
-        return F.regexp_replace(noise_free, r"[^0-9,.\-]", "")
+        return F.regexp_replace(text, r"[^0-9,.\-]", "")
 
     def value_of(text: Column, kept: Column) -> Column:
         has_comma = F.instr(kept, ",") > 0

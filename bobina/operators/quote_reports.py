@@ -77,7 +77,9 @@ def quote_audit(headers: DataFrame, below: DataFrame, deduped: DataFrame) -> Dat
 def supplier_mean_tco(deduped: DataFrame) -> DataFrame:
     """Plain mean TCO per kg of each supplier's offers per workbook, ranked cheapest first."""
     means = deduped.filter(F.col("tco_kg").isNotNull()).groupBy("source", "supplier").agg(
-        F.avg("tco_kg").alias("mean_tco_kg"), F.count(F.lit(1)).alias("offers"))
+        # Added up in ascending order, so equal prices give equal means whatever the row order.
+        (F.aggregate(F.array_sort(F.collect_list("tco_kg")), F.lit(0.0), lambda total, x: total + x)
+         / F.count(F.lit(1))).alias("mean_tco_kg"), F.count(F.lit(1)).alias("offers"))
     r = ranked(means, order=[F.col("mean_tco_kg").asc(), F.col("supplier").asc_nulls_last()],
                partition_by=["source"])
     return r.select("source", "supplier", "mean_tco_kg", "offers", F.col("rank").cast("int").alias("rank"))

@@ -18,14 +18,14 @@ shuffled by (source, row) keys.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, lru_cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bobina.functions.dates import parse_dates
 from bobina.functions.numbers import parse_amounts
-from bobina.functions.text import clean_header, normalize_key, normalize_key_py
+from bobina.functions.text import clean_header, normalize_key
 from bobina.sources.tables import QUOTE_CELLS_SCHEMA, conform
 
 QUOTE_SHEET = "Preços e Condições"
@@ -78,11 +78,10 @@ ASSUMPTION_CELLS = (
 
 
 def sheet_cells(cells: DataFrame, sheet: str) -> DataFrame:
-    """Non-empty cells of one sheet (a cell without a value is an empty cell). Copies of a cell
-    may occur; every step below is insensitive to them (maxima, distinct counts) or removes them
+    """Cells of one sheet, also those without a value. Copies of a cell may occur; every step below is insensitive to them (maxima, distinct counts) or removes them
     where it emits cells."""
     cells = conform(cells, QUOTE_CELLS_SCHEMA)
-    return cells.filter((F.col("sheet") == sheet) & F.col("value").isNotNull())
+    return cells.filter(F.col("sheet") == sheet)
 
 
 def detect_header_rows(cells: DataFrame) -> DataFrame:
@@ -114,7 +113,7 @@ def header_names(cells: DataFrame, headers: DataFrame) -> DataFrame:
     cleaned, with '.1', '.2', ... appended to names already used further left."""
     at_header = _with_header_row(cells, headers).filter(F.col("row_idx") == F.col("header_row"))
     named = (
-        at_header.filter(F.col("value").isNotNull() & (F.col("value") != ""))
+        at_header.filter(F.col("value").isNotNull())
         .groupBy("source", "col_idx").agg(F.max(clean_header(F.col("value"))).alias("_name"))
     )
     seen = Window.partitionBy("source", "_name").orderBy("col_idx")
@@ -149,11 +148,19 @@ def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+@lru_cache(maxsize=1)
+def _alias_keys() -> dict[str, str]:
+    """The matching key of every alias."""
+    aliases = [alias for _, aliases in QUOTE_FIELDS for alias in aliases]
+    keys = F.transform(F.array(*map(F.lit, aliases)), normalize_key)
+    return dict(zip(aliases, SparkSession.active().range(1).select(keys).first()[0]))
+
+
 def _alias_table() -> Column:
     """Array literal of (field_order, field, alias_order, normalized alias), as one SQL expression."""
     items = ", ".join(
         f"named_struct('field_order', {fi}, 'field', {_sql_text(field)}, "
-        f"'alias_order', {ai}, 'alias', {_sql_text(normalize_key_py(alias))})"
+        f"'alias_order', {ai}, 'alias', {_sql_text(_alias_keys()[alias])})"
         for fi, (field, aliases) in enumerate(QUOTE_FIELDS)
         for ai, alias in enumerate(aliases)
     )
@@ -242,15 +249,14 @@ def derive_costs(rows: DataFrame) -> DataFrame:
     """Fill cost fields the workbook lacks, in order: tco_kg from current_price, pv_kg from tco_kg,
     tco_m2 = tco_kg * gsm / 1000, pv_m2 = pv_kg * gsm / 1000. Bound fields are never filled."""
     flags = derived_flags()
-    gsm_per_kg = F.col("gsm") / 1000.0
     out = rows.withColumn("tco_kg", F.when(_bound("tco_kg"), F.col("tco_kg"))
                           .when(_bound("current_price"), F.col("current_price")))
     out = out.withColumn("pv_kg", F.when(_bound("pv_kg"), F.col("pv_kg"))
                          .when(flags["has_tco_kg"], F.col("tco_kg")))
     out = out.withColumn("tco_m2", F.when(_bound("tco_m2"), F.col("tco_m2"))
-                         .when(flags["has_tco_kg"] & _bound("gsm"), F.col("tco_kg") * gsm_per_kg))
+                         .when(flags["has_tco_kg"] & _bound("gsm"), F.col("tco_kg") * F.col("gsm") / 1000.0))
     out = out.withColumn("pv_m2", F.when(_bound("pv_m2"), F.col("pv_m2"))
-                         .when(flags["has_pv_kg"] & _bound("gsm"), F.col("pv_kg") * gsm_per_kg))
+                         .when(flags["has_pv_kg"] & _bound("gsm"), F.col("pv_kg") * F.col("gsm") / 1000.0))
     return out.withColumns(flags)
 
 

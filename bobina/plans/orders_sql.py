@@ -79,7 +79,7 @@ prepared AS (
          coalesce(t.part_no, 'N/A') AS part_no, coalesce(t.part_name, 'N/A') AS part_name,
          p.term_description, p.maturity_days, t.order_date, t.desired_date, t.conf_date, t.delivery_date,
          t.order_qty, t.open_qty, t.delivered_qty, t.spend, t.price_hc,
-         CASE WHEN t.order_qty > 0 THEN t.spend * (t.open_qty / t.order_qty) ELSE 0 END AS open_value,
+         CASE WHEN t.order_qty > 0 THEN t.spend * t.open_qty / t.order_qty ELSE 0 END AS open_value,
          CASE WHEN t.order_qty > 0 THEN t.delivered_qty / t.order_qty END AS fill_rate,
          t.open_qty > 0 AS is_open,
          t.open_qty > 0 AND t.conf_date IS NOT NULL AND t.conf_date < {AS_OF} AS is_overdue,

@@ -14,7 +14,7 @@ from bobina.operators.orders import DEFAULT_AS_OF, _typed_lines, measure_columns
 from bobina.operators.ranking import exact
 from bobina.operators.staging import fence
 from bobina.session import run_folder
-from bobina.sources.tables import PO_LINES_SCHEMA
+from bobina.sources.tables import PO_LINES_SCHEMA, table_path
 from bobina.streaming.common import read_stream, write_each_batch
 
 
@@ -70,12 +70,12 @@ def run_backlog_aging_stream(spark: SparkSession, landing: str, out_dir: str, gl
 def monthly_spend_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's order lines through the monthly spend job; return the result table."""
     out = run_folder(spark, "monthly-spend-stream")
-    run_monthly_spend_stream(spark, folder, out, glob="po_lines.parquet")
+    run_monthly_spend_stream(spark, table_path(folder, "po_lines"), out)
     return spark.read.parquet(os.path.join(out, "monthly_spend"))
 
 
 def backlog_aging_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's order lines through the aging job; return the result table."""
     out = run_folder(spark, "backlog-aging-stream")
-    run_backlog_aging_stream(spark, folder, out, glob="po_lines.parquet")
+    run_backlog_aging_stream(spark, table_path(folder, "po_lines"), out)
     return spark.read.parquet(os.path.join(out, "backlog_aging"))

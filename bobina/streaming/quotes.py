@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from bobina.operators.quotes import OFFER_COLUMNS, QuoteWorkbooks
 from bobina.session import run_folder
-from bobina.sources.tables import QUOTE_CELLS_SCHEMA
+from bobina.sources.tables import QUOTE_CELLS_SCHEMA, table_path
 
 
 def latest_delivery_cells(cells: DataFrame) -> DataFrame:
@@ -86,5 +86,5 @@ def run_quote_dedupe_incremental(spark: SparkSession, landing: str, table_dir: s
 def quote_dedupe_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's quote cells into a maintained quotes table; return its current rows."""
     table_dir = run_folder(spark, "quote-dedupe-incremental")
-    run_quote_dedupe_incremental(spark, folder, table_dir, glob="quote_cells.parquet")
+    run_quote_dedupe_incremental(spark, table_path(folder, "quote_cells"), table_dir)
     return current_quotes(spark, table_dir)

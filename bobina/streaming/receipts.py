@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bobina.operators.ranking import exact
 from bobina.operators.receipts import clean_receipts
 from bobina.session import run_folder
-from bobina.sources.tables import RECEIPTS_SCHEMA
+from bobina.sources.tables import RECEIPTS_SCHEMA, table_path
 from bobina.streaming.common import read_stream, write_each_batch
 
 
@@ -43,5 +43,5 @@ def run_receipt_volume_stream(spark: SparkSession, landing: str, out_dir: str, g
 def receipt_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's receipts through the monthly volume job; return the result table."""
     out = run_folder(spark, "receipt-volume-stream")
-    run_receipt_volume_stream(spark, folder, out, glob="receipts.parquet")
+    run_receipt_volume_stream(spark, table_path(folder, "receipts"), out)
     return spark.read.parquet(os.path.join(out, "monthly_volume"))

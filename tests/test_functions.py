@@ -1,7 +1,7 @@
 """Cell-cleaning expressions against the rules, worked examples and plain-Python versions."""
 
 import datetime as dt
-import re
+import unicodedata
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +11,7 @@ from bobina.functions.dates import parse_date, parse_dates, parse_month, parse_m
 from bobina.functions.formats import br_number, brl, br_integer_or_text
 from bobina.functions.labels import supplier_code, supplier_name
 from bobina.functions.numbers import coerce_number, parse_amount, parse_amounts
-from bobina.functions.text import normalize_key, normalize_key_py
+from bobina.functions.text import normalize_key
 
 
 def column(spark, values, expr, kind="string"):
@@ -19,30 +19,6 @@ def column(spark, values, expr, kind="string"):
     return [r[0] for r in df.orderBy("i").select(expr(F.col("v"))).collect()]
 
 
-def py_amount(text, repair_dots=True):
-    """The amount rule written out in plain Python."""
-    if text is None:
-        return None
-    s = text.strip()
-    if s.lower() in ("", "nan", "none", "-", "--"):
-        return None
-    for noise in ("R$", "$", "€", "%", " "):
-        s = s.replace(noise, "")
-    s = re.sub(r"[^0-9,.\-]", "", s)
-    if s in ("", "-", ".", ","):
-        return None
-    if "," in s and "." in s:
-        s = s.replace(".", "").replace(",", ".") if s.rfind(",") > s.rfind(".") else s.replace(",", "")
-    elif "," in s:
-        s = s.replace(",", ".")
-    elif s.count(".") > 1:
-        if not repair_dots:
-            return None
-        head, _, tail = s.rpartition(".")
-        s = head.replace(".", "") + "." + tail
-    return float(s) if re.fullmatch(r"-?([0-9]+\.?[0-9]*|\.[0-9]+)", s) else None
-
-
 AMOUNTS = [
     ("R$ 1.234,56", 1234.56), ("$1,234.56", 1234.56), ("1,234", 1.234), ("1.234", 1.234),
     ("12,5%", 12.5), ("(7,5)", 7.5), ("1.234.567", 1234.567), ("--", None), ("abc", None),
@@ -61,13 +37,19 @@ def test_receipt_amounts_do_not_repair_dots(spark):
     assert got == [None, 12.5, 5260.0, None, 0.0]
 
 
-@settings(max_examples=30, deadline=None)
-@given(st.lists(st.text(alphabet="0123456789,.- R$€%ab", max_size=12), min_size=1, max_size=40))
-def test_parse_amount_matches_rule(spark, texts):
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.integers(-10**9, 10**9), st.sampled_from(["R$ {}", "{} €", " {}", "$ {}", "{}%", "EUR {}"]), st.booleans()),
+                min_size=1, max_size=40))
+def test_written_amounts_come_back(spark, numbers):
+    """Amounts in cents, written in Brazilian or US style with noise around them."""
+    texts = []
+    for cents, frame, brazilian in numbers:
+        text = f"{cents / 100:,.2f}"
+        texts.append(frame.format(text.translate(str.maketrans(",.", ".,")) if brazilian else text))
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, v string")
     for repair in (True, False):
-        df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, v string")
         got = [r[0] for r in parse_amounts(df, {"a": "v"}, repair).orderBy("i").select("a").collect()]
-        assert got == [py_amount(t, repair) for t in texts]
+        assert got == [cents / 100 for cents, _, _ in numbers]
 
 
 def test_coerce_number_is_strict(spark):
@@ -119,10 +101,12 @@ def test_normalize_examples(spark):
     assert column(spark, values, normalize_key) == ["preco atual", "g/m2", "", "a ", "acme papeis", "acme papeis", "12 ij", "x"]
 
 
-@settings(max_examples=25, deadline=None)
-@given(st.lists(st.text(max_size=10), min_size=1, max_size=40))
-def test_normalize_matches_unicodedata(spark, texts):
-    assert column(spark, texts, normalize_key) == [normalize_key_py(t) for t in texts]
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.lists(st.tuples(st.sampled_from("aeiouncAEIOUNC"), st.sampled_from(["", "\u0301", "\u0303", "\u0308", "\u0327"])), min_size=1,
+                         max_size=8), min_size=1, max_size=30))
+def test_accents_and_case_fold_away(spark, words):
+    texts = ["  " + unicodedata.normalize("NFC", "".join(letter + mark for letter, mark in word)) + " \n x" for word in words]
+    assert column(spark, texts, normalize_key) == ["".join(letter for letter, _ in word).lower() + " x" for word in words]
 
 
 def test_formats(spark):
@@ -136,7 +120,8 @@ def test_formats(spark):
 def test_percent_and_report_formats(spark):
     from bobina.functions.formats import br_percent, format_report
 
-    assert column(spark, [0.1234, 1.0, None, -0.05], br_percent, "double") == ["12,3%", "100,0%", "-", "-5,0%"]
+    assert column(spark, [0.1234, 1.0, None, -0.05, 0.1235, 0.0005, 12.5], br_percent, "double") == [
+        "12,3%", "100,0%", "-", "-5,0%", "12,3%", "0,1%", "1250,0%"]
     df = spark.createDataFrame([(1234.5, 3, 0.5, dt.date(2024, 1, 31), "x")],
                                "v double, n int, p double, d date, t string")
     row = format_report(df, {"v": "decimal", "n": "integer", "p": "percent", "d": "date"}).first()

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from bobina.functions.text import normalize_key_py
+from bobina.functions.text import normalize_key
 from bobina.plans import orders, quotes
 
 
@@ -22,11 +22,12 @@ def test_approximate_summary_is_close(spark, data_root):
 def test_supplier_spellings(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     got = orders.supplier_spellings(spark, folder).collect()
-    names = [r.supplier_name for r in spark.read.parquet(os.path.join(folder, "po_lines.parquet"))
-             .select("supplier_name").where(F.col("supplier_name").isNotNull()).distinct().collect()]
+    names = [tuple(r) for r in spark.read.parquet(os.path.join(folder, "po_lines.parquet"))
+             .select("supplier_name").where(F.col("supplier_name").isNotNull()).distinct()
+             .select("supplier_name", normalize_key(F.col("supplier_name"))).collect()]
     groups = {}
-    for n in names:
-        groups.setdefault(normalize_key_py(n), []).append(n)
+    for name, key in names:
+        groups.setdefault(key, []).append(name)
     expected = {(k, n) for k, ns in groups.items() if len(ns) > 1 for n in ns}
     assert {(r.supplier_key, r.supplier_name) for r in got} == expected
     assert all(r.spellings == len(groups[r.supplier_key]) for r in got)
