@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bobina.operators.joins import join_small
+
 
 def remainder(doc_id: Column, folds: int) -> Column:
     """The fold of a document: the checksum of its id as text, modulo ``folds``; NULL without id."""
@@ -16,7 +18,7 @@ def labelled(scored: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     """Rows of ``scored`` not held out, with their 0/1 ``label``; of repeated labels the largest counts."""
     truth = labels.where(F.col(label).isin(0, 1)).groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.max(label).cast("int").alias("label"))
-    return scored.where(F.col("learns")).join(truth, "doc_id")
+    return join_small(scored.where(F.col("learns")), truth, "doc_id", "inner")
 
 
 def fit_logistic(x: np.ndarray, label: np.ndarray, n: np.ndarray) -> tuple[float, float]:
