@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bobina.functions.formats import brl, br_number
-from bobina.operators.ranking import abc_classes, exact, exact_sum, ranked, top_n
+from bobina.operators.ranking import abc_classes, exact_sum, ranked, top_n
 
 HOME_COUNTRY = "BRA"
 # Aging buckets of open value by whole days late: (label, order, lowest day, highest day).
@@ -36,24 +36,24 @@ def _ratio(num: Column, den: Column) -> Column:
 
 def _summary_aggs(approx: bool = False) -> list[Column]:
     spend = F.col("spend")
-    total = F.coalesce(F.sum(exact(spend)), F.lit(0))
+    total = F.coalesce(exact_sum(spend), F.lit(0))
     distinct = (lambda c: F.approx_count_distinct(c, 0.01)) if approx else F.count_distinct
     open_rows = F.col("is_open")
     overdue_rows = F.col("is_overdue")
     imported = F.col("supplier_country") != HOME_COUNTRY
-    weighted_days = F.coalesce(F.sum(exact(spend * F.coalesce(F.col("maturity_days"), F.lit(0.0)))), F.lit(0))
+    weighted_days = F.coalesce(exact_sum(spend * F.coalesce(F.col("maturity_days"), F.lit(0.0))), F.lit(0))
     return [
         total.cast("double").alias("total_spend"),
-        F.coalesce(F.sum(F.when(open_rows, exact(F.col("open_value")))), F.lit(0)).cast("double").alias("open_value"),
-        F.coalesce(F.sum(F.when(overdue_rows, exact(F.col("open_value")))), F.lit(0)).cast("double").alias("overdue_value"),
+        F.coalesce(exact_sum(F.when(open_rows, F.col("open_value"))), F.lit(0)).cast("double").alias("open_value"),
+        F.coalesce(exact_sum(F.when(overdue_rows, F.col("open_value"))), F.lit(0)).cast("double").alias("overdue_value"),
         F.count_if(open_rows).alias("open_lines"),
         F.count_if(overdue_rows).alias("overdue_lines"),
         distinct("order_no").cast("bigint").alias("orders"),
         distinct("supplier_name").cast("bigint").alias("suppliers"),
         distinct("part_no").cast("bigint").alias("parts"),
-        _ratio(F.sum(exact(F.col("delivered_qty"))), F.sum(exact(F.col("order_qty")))).alias("fill_rate"),
+        _ratio(exact_sum(F.col("delivered_qty")), exact_sum(F.col("order_qty"))).alias("fill_rate"),
         _ratio(weighted_days, total).alias("pmp"),
-        _ratio(F.coalesce(F.sum(F.when(imported, exact(spend))), F.lit(0)), total).alias("import_share"),
+        _ratio(F.coalesce(exact_sum(F.when(imported, spend)), F.lit(0)), total).alias("import_share"),
     ]
 
 
@@ -95,7 +95,7 @@ def backlog_aging(prepared: DataFrame) -> DataFrame:
     """Open value of open lines in the six aging buckets; always six rows, 0 for empty buckets."""
     bucket = aging_bucket(F.col("days_late"))
     sums = prepared.filter(F.col("is_open")).agg(*[
-        F.coalesce(F.sum(F.when(bucket == label, exact(F.col("open_value")))), F.lit(0))
+        F.coalesce(exact_sum(F.when(bucket == label, F.col("open_value"))), F.lit(0))
         .cast("double").alias(f"b{order}")
         for label, order, _, _ in AGING_BUCKETS
     ])
@@ -107,7 +107,7 @@ def backlog_aging(prepared: DataFrame) -> DataFrame:
 
 def _scorecard(prepared: DataFrame) -> DataFrame:
     return prepared.groupBy("supplier_group", "supplier_name").agg(
-        F.sum(exact(F.col("spend"))).alias("spend_exact"),
+        exact_sum(F.col("spend")).alias("spend_exact"),
         F.count_distinct("order_no").alias("orders"),
         F.count(F.lit(1)).alias("lines"),
         exact_sum(F.col("open_value")).alias("open_value"),
@@ -155,8 +155,8 @@ def buyer_scorecard(prepared: DataFrame) -> DataFrame:
 
 def _weighted_days(prepared: DataFrame, by: str, with_orders: bool) -> DataFrame:
     known = prepared.filter(F.col("maturity_days").isNotNull())
-    spend = F.sum(exact(F.col("spend")))
-    weighted = F.sum(exact(F.col("spend") * F.col("maturity_days")))
+    spend = exact_sum(F.col("spend"))
+    weighted = exact_sum(F.col("spend") * F.col("maturity_days"))
     aggs = [spend.cast("double").alias("spend"), _ratio(weighted, spend).alias("pmp")]
     if with_orders:
         aggs.append(F.count_distinct("order_no").alias("orders"))
@@ -192,7 +192,7 @@ def follow_up_list(prepared: DataFrame) -> DataFrame:
 
 def _abc(prepared: DataFrame, keys: Sequence[str], extra: Mapping[str, Column] | None = None) -> DataFrame:
     totals = prepared.groupBy(*keys).agg(
-        F.sum(exact(F.col("spend"))).alias("spend_exact"),
+        exact_sum(F.col("spend")).alias("spend_exact"),
         F.count_distinct("order_no").alias("orders"),
         F.count(F.lit(1)).alias("lines"),
         *[expr.alias(name) for name, expr in (extra or {}).items()],
@@ -232,14 +232,14 @@ def _top(df: DataFrame, value: str, key: str, n: int) -> DataFrame:
 
 def top_groups_overview(prepared: DataFrame, n: int = 12) -> DataFrame:
     """The ``n`` supplier groups with the largest spend."""
-    g = prepared.groupBy("supplier_group").agg(F.sum(exact(F.col("spend"))).alias("spend_exact"))
+    g = prepared.groupBy("supplier_group").agg(exact_sum(F.col("spend")).alias("spend_exact"))
     return _top(g, "spend_exact", "supplier_group", n).select(
         "supplier_group", F.col("spend_exact").cast("double").alias("spend"), "rank")
 
 
 def top_groups_scorecard(prepared: DataFrame, n: int = 15) -> DataFrame:
     """The ``n`` supplier groups with the largest spend, re-aggregated from the supplier scorecard."""
-    g = _scorecard(prepared).groupBy("supplier_group").agg(F.sum("spend_exact").alias("spend_exact"))
+    g = _scorecard(prepared).groupBy("supplier_group").agg(exact_sum(F.col("spend_exact")).alias("spend_exact"))
     return _top(g, "spend_exact", "supplier_group", n).select(
         "supplier_group", F.col("spend_exact").cast("double").alias("spend"), "rank")
 
@@ -247,7 +247,7 @@ def top_groups_scorecard(prepared: DataFrame, n: int = 15) -> DataFrame:
 def top_buyers(prepared: DataFrame, n: int = 15) -> DataFrame:
     """The ``n`` buyers with the largest spend, with their distinct orders."""
     b = prepared.groupBy("buyer").agg(
-        F.sum(exact(F.col("spend"))).alias("spend_exact"), F.count_distinct("order_no").alias("orders"))
+        exact_sum(F.col("spend")).alias("spend_exact"), F.count_distinct("order_no").alias("orders"))
     return _top(b, "spend_exact", "buyer", n).select(
         "buyer", F.col("spend_exact").cast("double").alias("spend"), "orders", "rank")
 
@@ -255,7 +255,7 @@ def top_buyers(prepared: DataFrame, n: int = 15) -> DataFrame:
 def top_backlog_suppliers(prepared: DataFrame, n: int = 15) -> DataFrame:
     """The ``n`` suppliers with the largest open value of open lines."""
     s = prepared.filter(F.col("is_open")).groupBy("supplier_name").agg(
-        F.sum(exact(F.col("open_value"))).alias("open_exact"))
+        exact_sum(F.col("open_value")).alias("open_exact"))
     return _top(s, "open_exact", "supplier_name", n).select(
         "supplier_name", F.col("open_exact").cast("double").alias("open_value"), "rank")
 
@@ -263,7 +263,7 @@ def top_backlog_suppliers(prepared: DataFrame, n: int = 15) -> DataFrame:
 def top_overdue_suppliers(prepared: DataFrame, n: int = 15) -> DataFrame:
     """The ``n`` suppliers with the largest overdue open value, with plain mean days late."""
     s = prepared.filter(F.col("is_overdue")).groupBy("supplier_name").agg(
-        F.sum(exact(F.col("open_value"))).alias("overdue_exact"),
+        exact_sum(F.col("open_value")).alias("overdue_exact"),
         F.avg("days_late").alias("avg_days_late"))
     return _top(s, "overdue_exact", "supplier_name", n).select(
         "supplier_name", F.col("overdue_exact").cast("double").alias("overdue_value"),
@@ -274,14 +274,14 @@ def supplier_360(prepared: DataFrame) -> DataFrame:
     """One row per supplier: spend class and rank, weighted payment days, backlog, overdue exposure
     and delivery performance, from a single aggregation of the fact."""
     known = F.col("maturity_days").isNotNull()
-    known_spend = F.sum(F.when(known, exact(F.col("spend"))))
-    weighted = F.sum(F.when(known, exact(F.col("spend") * F.col("maturity_days"))))
+    known_spend = exact_sum(F.when(known, F.col("spend")))
+    weighted = exact_sum(F.when(known, F.col("spend") * F.col("maturity_days")))
     totals = prepared.groupBy("supplier_name").agg(
-        F.sum(exact(F.col("spend"))).alias("spend_exact"),
+        exact_sum(F.col("spend")).alias("spend_exact"),
         F.count_distinct("order_no").alias("orders"),
         _ratio(weighted, known_spend).alias("pmp"),
-        F.coalesce(F.sum(F.when(F.col("is_open"), exact(F.col("open_value")))), F.lit(0)).cast("double").alias("open_value"),
-        F.coalesce(F.sum(F.when(F.col("is_overdue"), exact(F.col("open_value")))), F.lit(0)).cast("double").alias("overdue_value"),
+        F.coalesce(exact_sum(F.when(F.col("is_open"), F.col("open_value"))), F.lit(0)).cast("double").alias("open_value"),
+        F.coalesce(exact_sum(F.when(F.col("is_overdue"), F.col("open_value"))), F.lit(0)).cast("double").alias("overdue_value"),
         F.avg(F.when(F.col("is_overdue"), F.col("days_late"))).alias("avg_days_late"),
         F.avg("fill_rate").alias("fill_rate"),
         F.count_if(F.col("is_risk")).alias("risk_lines"),

@@ -25,17 +25,30 @@ from pyspark.sql import functions as F
 from bobina.session import run_folder
 
 EXACT = "decimal(38,6)"
+HELD = 1e20  # sums of 10**12 smaller values fit the decimal
+NOISE = 1e-14
 
 
 def exact(col: Column) -> Column:
-    """A money or quantity value as an exact decimal, so sums do not depend on row order.
-    Values beyond the decimal range (absurd cells such as '1e40') become NULL instead of failing."""
-    return col.try_cast(EXACT)
+    """The part of a money or quantity value that an exact decimal holds; NULL from 1e20 on."""
+    return F.when(F.abs(col) < HELD, col).cast(EXACT)
+
+
+def beyond(col: Column) -> Column:
+    """What :func:`exact` leaves over of a double: digits below 1e-6, or all of a huge value. NULL if
+    that is nothing but the double's rounding noise."""
+    value = F.nanvl(col, F.lit(None).cast("double"))
+    rest = value - F.coalesce(exact(value).cast("double"), F.lit(0.0))
+    return F.when(F.abs(rest) > F.abs(value) * NOISE, rest)
 
 
 def exact_sum(col: Column) -> Column:
-    """Order-independent sum of a double column, returned as double; empty sums give NULL."""
-    return F.sum(exact(col)).cast("double")
+    """Sum of a double column, returned as double; empty sums give NULL.
+
+    Decimals make it independent of row order; what they can't hold is added as doubles.
+    """
+    rest = F.sum(beyond(col))
+    return F.coalesce(F.sum(exact(col)).cast("double") + F.coalesce(rest, F.lit(0.0)), rest)
 
 
 def _slices(df: DataFrame) -> int:
@@ -113,31 +126,31 @@ def top_n(
 def abc_classes(
     totals: DataFrame, key_order: Sequence[Column], a_limit: int = 80, b_limit: int = 95,
 ) -> DataFrame:
-    """ABC classes of keys with an exact ``spend_exact`` (decimal) column.
+    """ABC classes of keys with a ``spend_exact`` column (see :func:`exact_sum`).
 
     Adds ``rank`` by spend descending (ties by ``key_order``), ``share``, ``cum_share`` and
     ``abc``: 'A' while the running spend including the row is at most ``a_limit`` percent of the
     total, 'B' up to ``b_limit`` percent, else 'C'. Comparisons use exact sums. A total of zero or
     less makes all shares 0 and all classes 'A'.
     """
+    spend = F.col("spend_exact")
     r = ranked(
         totals,
-        order=[F.col("spend_exact").desc(), *key_order],
-        running={"cum_spend": F.col("spend_exact")},
+        order=[spend.desc(), *key_order],
+        running={"cum_held": F.coalesce(exact(spend), F.lit(0).cast(EXACT)), "cum_rest": F.coalesce(beyond(spend), F.lit(0.0))},
     )
-    total = F.col("cum_spend_total")
+    total = F.col("cum_held_total").cast("double") + F.col("cum_rest_total")
     positive = total > 0
+
+    def within(limit: int) -> Column:
+        held = F.col("cum_held_total") * limit - F.col("cum_held") * 100
+        return held.cast("double") + (F.col("cum_rest_total") * limit - F.col("cum_rest") * 100) >= 0
+
     return (
-        r.withColumn("share", F.when(positive, F.col("spend_exact").cast("double") / total.cast("double"))
-                     .otherwise(F.lit(0.0)))
-        .withColumn("cum_share", F.when(positive, F.col("cum_spend").cast("double") / total.cast("double"))
-                    .otherwise(F.lit(0.0)))
-        .withColumn(
-            "abc",
-            F.when(~positive, F.lit("A"))
-            .when(F.col("cum_spend") * 100 <= total * a_limit, F.lit("A"))
-            .when(F.col("cum_spend") * 100 <= total * b_limit, F.lit("B"))
-            .otherwise(F.lit("C")),
-        )
-        .drop("cum_spend_total")
+        r.withColumn("cum_spend", F.col("cum_held").cast("double") + F.col("cum_rest"))
+        .withColumn("share", F.when(positive, spend / total).otherwise(F.lit(0.0)))
+        .withColumn("cum_share", F.when(positive, F.col("cum_spend") / total).otherwise(F.lit(0.0)))
+        .withColumn("abc", F.when(~positive, F.lit("A")).when(within(a_limit), F.lit("A"))
+                    .when(within(b_limit), F.lit("B")).otherwise(F.lit("C")))
+        .drop("cum_held", "cum_rest", "cum_held_total", "cum_rest_total")
     )

@@ -15,7 +15,7 @@ from bobina.functions.formats import MONTH_LABELS, br_number
 from bobina.functions.labels import supplier_code, supplier_name
 from bobina.functions.numbers import parse_amounts
 from bobina.functions.text import strip_ws
-from bobina.operators.ranking import exact, exact_sum, ranked
+from bobina.operators.ranking import exact_sum, ranked
 from bobina.operators.staging import fence
 from bobina.sources.tables import RECEIPTS_REQUIRED, RECEIPTS_SCHEMA, conform
 
@@ -81,8 +81,8 @@ def clean_receipts(receipts: DataFrame) -> DataFrame:
 
 def receipt_summary(clean: DataFrame) -> DataFrame:
     """One row: tons, EUR, weighted EUR per kg, distinct suppliers and materials, latest month."""
-    kg = F.coalesce(F.sum(exact(F.col("quantity_kg"))), F.lit(0))
-    eur = F.coalesce(F.sum(exact(F.col("value_eur"))), F.lit(0))
+    kg = F.coalesce(exact_sum(F.col("quantity_kg")), F.lit(0))
+    eur = F.coalesce(exact_sum(F.col("value_eur")), F.lit(0))
     return clean.agg(
         (kg.cast("double") / 1000).alias("quantity_ton"),
         eur.cast("double").alias("value_eur"),
@@ -95,8 +95,8 @@ def receipt_summary(clean: DataFrame) -> DataFrame:
 
 def monthly_volume(clean: DataFrame) -> DataFrame:
     """Per calendar month present: kilograms, tons, EUR and weighted EUR per kg."""
-    kg = F.sum(exact(F.col("quantity_kg")))
-    eur = F.sum(exact(F.col("value_eur")))
+    kg = exact_sum(F.col("quantity_kg"))
+    eur = exact_sum(F.col("value_eur"))
     return clean.groupBy("year", "month").agg(
         kg.cast("double").alias("quantity_kg"),
         (kg.cast("double") / 1000).alias("quantity_ton"),
@@ -147,7 +147,7 @@ def receipts_year_to_date(clean: DataFrame) -> DataFrame:
 def supplier_ranking(slice_: DataFrame) -> DataFrame:
     """Suppliers of a slice by kilograms: value, weighted price, share of kilograms (0-100), rank."""
     per_supplier = slice_.groupBy("supplier").agg(
-        F.sum(exact(F.col("quantity_kg"))).alias("kg_exact"),
+        exact_sum(F.col("quantity_kg")).alias("kg_exact"),
         exact_sum(F.col("value_eur")).alias("value_eur"),
     )
     r = ranked(per_supplier, order=[F.col("kg_exact").desc(), F.col("supplier").asc()],

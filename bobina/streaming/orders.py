@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bobina.operators import order_reports
 from bobina.operators.orders import DEFAULT_AS_OF, _typed_lines, measure_columns, status_columns
-from bobina.operators.ranking import exact
+from bobina.operators.ranking import exact_sum
 from bobina.operators.staging import fence
 from bobina.session import run_folder
 from bobina.sources.tables import PO_LINES_SCHEMA, table_path
@@ -29,7 +29,7 @@ def measured_lines(lines: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> Data
 def monthly_spend_totals(lines: DataFrame) -> DataFrame:
     """Exact spend per order month of raw lines (a streaming aggregation)."""
     m = measured_lines(lines).filter(F.col("order_month").isNotNull())
-    return m.groupBy("order_month").agg(F.sum(exact(F.col("spend"))).alias("spend_exact"))
+    return m.groupBy("order_month").agg(exact_sum(F.col("spend")).alias("spend_exact"))
 
 
 def finish_monthly_spend(totals: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def aging_totals(lines: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFr
     """Exact open value of open lines per aging bucket (a streaming aggregation)."""
     m = measured_lines(lines, as_of).filter(F.col("is_open"))
     return m.groupBy(order_reports.aging_bucket(F.col("days_late")).alias("bucket")).agg(
-        F.sum(exact(F.col("open_value"))).alias("open_exact"))
+        exact_sum(F.col("open_value")).alias("open_exact"))
 
 
 def finish_aging(totals: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bobina.operators.ranking import exact
+from bobina.operators.ranking import exact_sum
 from bobina.operators.receipts import clean_receipts
 from bobina.session import run_folder
 from bobina.sources.tables import RECEIPTS_SCHEMA, table_path
@@ -18,8 +18,8 @@ from bobina.streaming.common import read_stream, write_each_batch
 def monthly_volume_totals(receipts: DataFrame) -> DataFrame:
     clean = clean_receipts(receipts)
     return clean.groupBy("year", "month").agg(
-        F.sum(exact(F.col("quantity_kg"))).alias("kg_exact"),
-        F.sum(exact(F.col("value_eur"))).alias("eur_exact"),
+        exact_sum(F.col("quantity_kg")).alias("kg_exact"),
+        exact_sum(F.col("value_eur")).alias("eur_exact"),
     )
 
 
