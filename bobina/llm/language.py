@@ -103,7 +103,7 @@ def predict_languages(docs: DataFrame, languages: list[str], model: np.ndarray)
                 words = words_of(texts, fold=True)
                 has = np.diff(words.first) > 0
                 for d in np.flatnonzero(has):  # signs beyond ASCII count as letters above
-                    if words.first[d + 1] - words.first[d] < 4 and not any(map(str.isalpha, texts[int(d)].as_py())):
+                    if not any(map(str.isalpha, texts[int(d)].as_py())):
                         has[d] = False
                 shares = np.zeros((len(texts), len(names)), np.float32)
                 if languages and has.any():

@@ -36,11 +36,12 @@ def test_language_mixture_and_odd_rows(spark, odd):
     languages, model = learn_languages(known)
     assert languages == ["en", "fr"]
     both = spark.createDataFrame([(7, f"{english} {english} {french}"), (8, french.upper())], "doc_id long, text string")
-    rows = {r.doc_id: r for r in predict_languages(both.unionByName(odd.select("doc_id", "text")), languages, model).collect()}
+    signs = spark.createDataFrame([(9, "12 € 13 € 14 € 15 €"), (10, "— " * 50), (11, "\U0001F642 " * 9)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in predict_languages(both.unionByName(signs).unionByName(odd.select("doc_id", "text")), languages, model).collect()}
     assert rows[7].lang_pred == "en" and set(rows[7].languages) == {"en", "fr"} and 0.5 < rows[7].score < 0.85
     assert rows[8].lang_pred == "fr" and rows[8].languages == ["fr"]
-    assert all(rows[k].lang_pred == "und" and rows[k].score == 0 for k in (1, 2, 3, 4))
-    assert rows[6].lang_pred != "und" and len(rows) == 9
+    assert all(rows[k].lang_pred == "und" and rows[k].score == 0 for k in (1, 2, 3, 4, 9, 10, 11))
+    assert rows[6].lang_pred != "und" and len(rows) == 12
     none = predict_languages(odd.select("doc_id", "text"), *learn_languages(known.limit(0))).collect()
     assert {r.lang_pred for r in none} == {"und"} and len(none) == len(ODD)
 
