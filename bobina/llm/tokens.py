@@ -3,12 +3,14 @@
 A byte-level BPE cuts a text into pieces (a run of letters, of digits or of other signs, each with
 the blank before it, or a run of white space) and encodes every piece by itself. Here numpy finds
 the pieces of all texts of a slice at once, and the ``tokenizers`` library's model encodes each
-distinct piece; every worker keeps the ids of the short ones.
+distinct piece; every worker keeps the ids of the short ones. The vocabulary's added tokens, such as
+``<|endoftext|>``, are cut out first: each is one id, and the texts around it are encoded apart.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import sys
 import unicodedata
 from array import array
@@ -75,6 +77,12 @@ class Encoder:
         tokenizer = Tokenizer.from_file(path)
         if "ByteLevel" not in str(tokenizer.pre_tokenizer) or tokenizer.normalizer:
             raise ValueError(f"{path} is not a plain byte-level vocabulary")
+        added = tokenizer.get_added_tokens_decoder()
+        if any(token.single_word or token.lstrip or token.rstrip for token in added.values()):
+            raise ValueError(f"{path} has added tokens that depend on the text around them")
+        self.added = {token.content: id for id, token in added.items()}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.cuts = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if added else None
         self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.model = tokenizer.model
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
@@ -98,6 +106,19 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row and the n + 1 offsets between texts; NULL has no ids."""
         texts = [text or "" for text in texts.to_pylist()]
+        if not self.cuts or not any(map(self.cuts.search, texts)):
+            return self.encode_plain(texts)
+        parts = [self.cuts.split(text) for text in texts]  # every second part is an added token
+        ids, offsets = self.encode_plain([part for cut in parts for part in cut[::2]])
+        last = np.cumsum([len(cut) // 2 + 1 for cut in parts])  # plain parts up to each text's end
+        inner = np.setdiff1d(np.arange(1, last[-1]), last)
+        added = np.array([self.added[part] for cut in parts for part in cut[1::2]], self.dtype)
+        ends = np.concatenate([[0], last])
+        before = np.concatenate([[0], np.cumsum([len(cut) // 2 for cut in parts])])
+        return np.insert(ids, offsets[inner], added), offsets[ends] + before
+
+    def encode_plain(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for texts without added tokens."""
         lengths = np.array([len(text) for text in texts])
         joined = "".join(texts)
         points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)

@@ -14,13 +14,13 @@ from bobina.llm.token_files import encode_documents, pack_ranks, read_token_file
 from bobina.llm.tokens import default_tokenizer, encoder
 
 TEXTS = ["", " ", "a  b", "a \nb", " x", "x ", "a  \n", "a\x1c c  \x1d d", "it's we'll don't't", "'rex x''s 's",
-         "\n's \n're", "'", "日本 語  x", "<|endoftext|> x", "é\u0085 \u0085x", "\U0001F642\U0001F642 ok", "12a' s",
+         "\n's \n're", "'", "日本 語  x", "<|endoftext|> x", "a <|endoftext|> x", "<|endoftext|>",
+         "a<|endoftext|><|endoftext|>  b <|endoftext|", "é\u0085 \u0085x", "\U0001F642\U0001F642 ok", "12a' s",
          "the same text", "the same text", "long text " * 30000, "Ᲊ Ɤ1"]
 
 
 def library_ids(texts):
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
