@@ -2,7 +2,8 @@
 
 Toxic and ordinary documents each have a discounted distribution of words. What the discount frees
 goes to one shared distribution, in which a word counts once for every document it occurs in, so
-that a rare word says little about either class. A text's log-likelihood ratio per word, turned
+that a rare word says little about either class. Every word counts for which the numbers of toxic
+and ordinary documents with it are unlikely to differ by chance. A text's log-likelihood ratio per word, turned
 into a probability on the labelled documents, is its score.
 """
 
@@ -12,9 +13,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from bobina.llm.corpus import read_documents, read_labels, staged
 from bobina.llm.samples import fit_logistic, labelled, remainder
@@ -24,6 +25,8 @@ DISCOUNT = 0.75
 # Class probabilities that differ by a smaller factor fall back to the shared distribution (pruning
 # by relative entropy): common words would otherwise tell the classes' languages and topics apart.
 LEAST_RATIO = 2.0
+# The log-likelihood ratio (G2) that a word as common in both classes exceeds once in a hundred times.
+LEAST_EVIDENCE = 6.63
 STEPS = 200
 
 
@@ -51,54 +54,93 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return found.groupBy("word").agg(*[F.sum(c).alias(c) for c in columns])
 
 
-def word_ratios(counts: DataFrame, min_docs: int, max_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted word hashes and their log P(word | toxic) - log P(word | ordinary).
+def word_ratios(counts: DataFrame, toxic_docs: int, ordinary_docs: int) -> DataFrame:
+    """Add ``ratio``, log P(word | toxic) - log P(word | ordinary), 0 where the classes hardly differ.
 
-    Words in fewer than ``min_docs`` toxic documents say nothing; of the others the ``max_words``
-    in most toxic documents are kept, which bounds what every task loads.
+    ``toxic_docs`` and ``ordinary_docs`` are the numbers of documents that were counted.
     """
-    counts = staged(counts, "word-counts")
     total = counts.agg(*[F.coalesce(F.sum(x), F.lit(0)).alias(n) for n, x in {
         "toxic": F.col("toxic"), "ordinary": F.col("ordinary"), "docs": F.col("docs"),
         "toxic_types": (F.col("toxic") > 0).cast("long"), "ordinary_types": (F.col("ordinary") > 0).cast("long"),
     }.items()]).first()
-    table = counts.where(F.col("toxic_docs") >= min_docs).orderBy(F.desc("toxic_docs"), "word").limit(max_words).toPandas()
-    shared = table["docs"].to_numpy() / max(total.docs, 1)
-    chance = lambda n, all_n, types: (np.maximum(n - DISCOUNT, 0) + DISCOUNT * types * shared) / max(all_n, 1) + 1e-12
-    ratio = np.log(chance(table["toxic"].to_numpy(), total.toxic, total.toxic_types)
-                   / chance(table["ordinary"].to_numpy(), total.ordinary, total.ordinary_types))
-    words = table["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    order = order[np.abs(ratio[order]) >= LEAST_RATIO]
-    return words[order], ratio[order]
 
+    def chance(n: str, all_n: int, types: int) -> Column:
+        shared = F.col("docs") * (DISCOUNT * types / max(total.docs, 1))
+        return (F.greatest(F.col(n) - DISCOUNT, F.lit(0.0)) + shared) / max(all_n, 1) + 1e-12
+
+    def surprise(n: Column, of: Column, share: float) -> Column:
+        return F.when(n > 0, n * (F.log(n) - F.log(of * share))).otherwise(0.0)
+
+    all_docs = max(toxic_docs + ordinary_docs, 1)
+    evidence = F.lit(0.0)
+    for n, size in ((F.col("toxic_docs"), toxic_docs), (F.col("docs") - F.col("toxic_docs"), ordinary_docs)):
+        evidence += surprise(n, F.col("docs"), size / all_docs) + surprise(size - n, all_docs - F.col("docs"), size / all_docs)
+    ratio = F.log(chance("toxic", total.toxic, total.toxic_types)) - F.log(chance("ordinary", total.ordinary, total.ordinary_types))
+    return counts.withColumn("ratio", F.when((F.abs(ratio) >= LEAST_RATIO) & (2 * evidence >= LEAST_EVIDENCE), ratio).otherwise(0.0))
+
+
+def common_and_rare(ratios: DataFrame, max_words: int) -> tuple[DataFrame, DataFrame | None]:
+    """The words that every task loads, ``max_words`` at most, and the others that have a ratio.
 
-def mean_ratios(docs: DataFrame, words: np.ndarray, ratios: np.ndarray) -> DataFrame:
+    If not all words with a ratio fit, those in most documents are loaded, with or without a ratio,
+    so that only rare words of the texts are left to look up.
+    """
+    telling = ratios.where("ratio <> 0")
+    if telling.count() <= max_words:
+        return telling, None
+    sizes = ratios.groupBy("docs").count().toPandas().sort_values("docs", ascending=False)
+    least = int(sizes["docs"][sizes["count"].cumsum() <= max_words].min() if sizes["count"].iloc[0] <= max_words else sizes["docs"].iloc[0] + 1)
+    return ratios.where(F.col("docs") >= least), telling.where(F.col("docs") < least)
+
+
+def mean_ratios(docs: DataFrame, ratios: DataFrame, max_words: int) -> DataFrame:
     """Replace ``text`` by ``ratio``, the mean over its words; 0 for texts without words."""
+    common, rare = common_and_rare(ratios, max_words)
+    table = common.select("word", "ratio").toPandas()
+    words, values = table["word"].to_numpy(np.int64).view(np.uint64), table["ratio"].to_numpy(float)
+    order = np.argsort(words)
+    words, values = words[order], values[order]
+    look_up = rare is not None
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 found = words_of(part.column("text"), fold=True)
                 at = np.searchsorted(words, found.hashes).clip(0, max(len(words) - 1, 0))
-                value = np.where(words[at] == found.hashes, ratios[at], 0) if len(words) else np.zeros(len(at))
+                known = words[at] == found.hashes if len(words) else np.zeros(len(at), bool)
+                value = np.where(known, values[at], 0) if len(words) else np.zeros(len(at))
                 total = np.concatenate([[0], np.cumsum(value)])
-                mean = np.diff(total[found.first]) / np.maximum(np.diff(found.first), 1)
+                size = np.maximum(np.diff(found.first), 1)
+                others = ~known & look_up
+                ends = np.concatenate([[0], np.cumsum(others)])[found.first].astype(np.int32)
+                others = pa.ListArray.from_arrays(pa.array(ends), pa.array(found.hashes[others].view(np.int64)))
                 kept = part.drop_columns(["text"])
-                yield pa.record_batch([*kept.columns, pa.array(mean)], [*kept.schema.names, "ratio"])
+                yield pa.record_batch([*kept.columns, pa.array(np.diff(total[found.first]) / size), pa.array(size), others],
+                                      [*kept.schema.names, "ratio", "size", "others"])
 
     kept = StructType([f for f in docs.schema if f.name != "text"])
-    return docs.mapInArrow(run, kept.add("ratio", "double"))
+    names = [*kept.names, "ratio"]
+    found = docs.mapInArrow(run, kept.add("ratio", "double").add("size", "long").add("others", ArrayType(LongType())))
+    if not look_up:
+        return found.select(names)
+    found = staged(found.withColumn("row", F.monotonically_increasing_id()), "toxic-rows")
+    more = found.select("row", F.explode("others").alias("word")).join(rare.select("word", F.col("ratio").alias("value")), "word")
+    found = found.join(more.groupBy("row").agg(F.sum("value").alias("more")), "row", "left")
+    return found.withColumn("ratio", F.col("ratio") + F.coalesce("more", F.lit(0.0)) / F.col("size")).select(names)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, learns, min_docs: int = 3, max_words: int = 500_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, learns, max_words: int = 1_000_000) -> DataFrame:
     """Score every whole text: doc_id, learns, score (0 to 1) and predicted (1 from 0.5 on).
 
     ``learns`` is a condition on ``docs`` for the rows whose labels are used. NULL and empty texts
     get the score of a text whose words say nothing; without labels of both kinds all scores are 0.
+    Up to ``max_words`` words of the model are held in memory, the others are joined.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(learns, F.lit(False)).alias("learns"), "text")
-    words, ratios = word_ratios(word_counts(labelled(rows, labels, "toxic")), min_docs, max_words)
-    scored = staged(mean_ratios(rows, words, ratios), "toxic-ratios")
+    counts = staged(word_counts(labelled(rows, labels, "toxic")), "word-counts")
+    sizes = {r.label: r["count"] for r in labelled(rows.drop("text"), labels, "toxic").groupBy("label").count().collect()}
+    ratios = word_ratios(counts, sizes.get(1, 0), sizes.get(0, 0))
+    scored = staged(mean_ratios(rows, ratios, max_words), "toxic-ratios")
     # The labelled rows in steps of a 200th, so at most a few thousand rows whatever the corpus.
     step = F.round(F.col("ratio") * STEPS).cast("long")
     points = labelled(scored, labels, "toxic").groupBy(step.alias("step"), "label").count().toPandas()

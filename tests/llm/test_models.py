@@ -64,6 +64,20 @@ def test_every_odd_row_is_scored(spark, odd, no_labels, score):
     assert score(odd.limit(0), labels, F.lit(True)).count() == 0
 
 
+def test_toxic_words_of_two_documents_count(spark):
+    """Texts and insults are made up for the test; each insult is in two toxic documents to learn from."""
+    plain = "this is what people say about the weather and their work"
+    rows = [(k, plain, 0) for k in range(400)] + [(400 + k, f"{plain} insult{chr(97 + k // 2)}", 1) for k in range(40)]
+    new = [(1000 + k, f"{plain} insult{chr(97 + k)}", None) for k in range(20)] + [(2000, plain, None)]
+    table = spark.createDataFrame(rows + new, "doc_id long, text string, toxic int")
+    labels = table.select("doc_id", "toxic")
+    score = lambda **limit: {r.doc_id: (round(r.score, 9), r.predicted) for r in score_toxicity(
+        table.select("doc_id", "text"), labels, F.col("doc_id") < 1000, **limit).collect()}
+    found = score()
+    assert [found[k][1] for k in range(1000, 1020)] == [1] * 20 and found[2000][1] == 0
+    assert score(max_words=12) == found == score(max_words=0)  # words that don't fit in memory are joined
+
+
 def test_tree_rules_are_paths():
     text = ("Forest\n  Tree 0 (weight 1.0):\n    If (feature 0 <= 0.5)\n     If (feature 1 <= 2.0)\n      Predict: 1.0\n"
             "     Else (feature 1 > 2.0)\n      Predict: 0.0\n    Else (feature 0 > 0.5)\n     Predict: 0.0\n")
