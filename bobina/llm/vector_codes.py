@@ -3,8 +3,9 @@ a codebook learned for that part.
 
 Nearest entries are found through memoised grid cells. The cell of a part is known by its coarse
 coordinates; for each cell only the entries are kept that can be nearest somewhere in its box, those
-whose least distance to the box is not above another's greatest distance. Parts are compared with
-these entries alone, in whole numbers, so results are exact.
+whose least distance to the box is not above another's greatest distance (both bounded through the
+distance to the box's middle). Parts are compared with these entries alone, in whole numbers, so
+results are exact.
 """
 
 from __future__ import annotations
@@ -40,16 +41,18 @@ class CellCache:
 
     def __init__(self, entries: np.ndarray):
         self.entries = entries
+        self.lengths = np.square(entries.astype(np.float64)).sum(1)
+        self.reach = (CELL - 1) / 2 * entries.shape[1] ** 0.5  # from a cell's middle to its corners
         self.known: dict[bytes, np.ndarray] = {}
 
     def undominated(self, cells: np.ndarray) -> list[np.ndarray]:
         """For each cell the entries that can be nearest to a point in its box, ascending."""
-        low = (cells * float(CELL))[:, None, :]
-        below, above = low - self.entries, self.entries - (low + (CELL - 1))
-        least = np.square(np.maximum(np.maximum(below, above), 0)).sum(2)
-        greatest = np.square(np.maximum(-below, -above)).sum(2)
+        middle = cells * float(CELL) + (CELL - 1) / 2
+        size = np.square(middle).sum(1)[:, None] + self.lengths
+        apart = np.maximum(size - 2 * middle @ self.entries.T.astype(np.float64), 0)
         # Doubles can be off by a rounding error; a little slack only keeps entries.
-        near = least <= greatest.min(1, keepdims=True) * (1 + 1e-9)
+        least, greatest = np.sqrt(np.maximum(apart - size * 1e-12, 0)) - self.reach, np.sqrt(apart + size * 1e-12) + self.reach
+        near = least <= greatest.min(1, keepdims=True)
         return [np.flatnonzero(row) for row in near]
 
     def nearest(self, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
