@@ -50,48 +50,49 @@ def coerce_order_numbers(lines: DataFrame) -> DataFrame:
     )
 
 
-def supplier_group_lookup(groups: DataFrame) -> DataFrame:
-    """One row per group key: the description of the lowest sheet row with that key."""
-    groups = conform(groups, SUPPLIER_GROUPS_SCHEMA)
+def supplier_group_lookup(groups: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per group key (and ``by``): the description of the lowest sheet row with that key."""
+    groups = conform(groups, SUPPLIER_GROUPS_SCHEMA, keep=by)
     return (
         groups.withColumn("_group_key", lookup_key(F.col("group_number")))
         .filter(F.col("_group_key").isNotNull())
-        .groupBy("_group_key")
+        .groupBy(*by, "_group_key")
         .agg(F.min(F.struct("row_idx", "description")).alias("_g"))
-        .select("_group_key", F.col("_g.description").alias("_group_description"))
+        .select(*by, "_group_key", F.col("_g.description").alias("_group_description"))
     )
 
 
-def payment_term_lookup(terms: DataFrame) -> DataFrame:
-    """One row per term key: description and maturity days of the lowest sheet row with that key."""
-    terms = conform(terms, PAYMENT_TERMS_SCHEMA)
+def payment_term_lookup(terms: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per term key (and ``by``): description and maturity days of the lowest sheet row with that key."""
+    terms = conform(terms, PAYMENT_TERMS_SCHEMA, keep=by)
     return (
         terms.withColumn("_term_key", lookup_key(F.col("payment_term")))
         .filter(F.col("_term_key").isNotNull())
-        .groupBy("_term_key")
+        .groupBy(*by, "_term_key")
         .agg(F.min(F.struct("row_idx", "term_description", "maturity_days")).alias("_t"))
         .select(
-            "_term_key",
+            *by, "_term_key",
             F.col("_t.term_description").alias("term_description"),
             coerce_number(F.col("_t.maturity_days")).alias("maturity_days"),
         )
     )
 
 
-def attach_supplier_groups(lines: DataFrame, groups: DataFrame) -> DataFrame:
-    """Add ``supplier_group`` by group code; 'Sem grupo' when unmatched or without description."""
+def attach_supplier_groups(lines: DataFrame, groups: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``supplier_group`` by group code; 'Sem grupo' when unmatched or without description.
+    With ``by``, lines only find groups that agree in those columns."""
     keyed = lines.withColumn("_group_key", lookup_key(F.col("supplier_group")))
     return (
-        join_small(keyed, supplier_group_lookup(groups), "_group_key")
+        join_small(keyed, supplier_group_lookup(groups, by), [*by, "_group_key"])
         .withColumn("supplier_group", F.coalesce(F.col("_group_description"), F.lit(NO_GROUP)))
         .drop("_group_key", "_group_description")
     )
 
 
-def attach_payment_terms(lines: DataFrame, terms: DataFrame) -> DataFrame:
+def attach_payment_terms(lines: DataFrame, terms: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Add ``term_description`` and ``maturity_days`` by payment-term code; NULL when unmatched."""
     keyed = lines.withColumn("_term_key", lookup_key(F.col("payment_terms")))
-    return join_small(keyed, payment_term_lookup(terms), "_term_key").drop("_term_key")
+    return join_small(keyed, payment_term_lookup(terms, by), [*by, "_term_key"]).drop("_term_key")
 
 
 def measure_columns(typed: DataFrame) -> dict[str, Column]:
@@ -109,7 +110,7 @@ def measure_columns(typed: DataFrame) -> dict[str, Column]:
         "order_qty": order_qty,
         "open_qty": open_qty,
         "delivered_qty": delivered_qty,
-        "open_value": F.when(ordered, spend * open_qty / order_qty).otherwise(F.lit(0.0)),
+        "open_value": F.when(ordered, spend * (open_qty / order_qty)).otherwise(F.lit(0.0)),
         "fill_rate": F.when(ordered, delivered_qty / order_qty),
         "order_month": F.date_format(F.col("order_date"), "yyyy-MM"),
         "order_year": F.year(F.col("order_date")),
@@ -131,8 +132,8 @@ def status_columns(as_of: dt.datetime = DEFAULT_AS_OF) -> dict[str, Column]:
     }
 
 
-def _typed_lines(lines: DataFrame) -> DataFrame:
-    lines = conform(lines, PO_LINES_SCHEMA, PO_LINES_REQUIRED)
+def _typed_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    lines = conform(lines, PO_LINES_SCHEMA, PO_LINES_REQUIRED, keep)
     numbers = lines.withColumns(
         {("spend" if c == "pos_value" else c): coerce_number(F.col(c)) for c in NUMBER_COLUMNS})
     return parse_dates(numbers, {c: c for c in DATE_COLUMNS})
@@ -165,20 +166,22 @@ PREPARED_COLUMNS = (
 
 def prepare_order_lines(
     lines: DataFrame, groups: DataFrame, terms: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
-    columns: tuple[str, ...] = PREPARED_COLUMNS,
+    columns: tuple[str, ...] = PREPARED_COLUMNS, by: tuple[str, ...] = (),
 ) -> DataFrame:
     """The prepared order-line fact: typed, enriched with both lookups, measured and flagged.
 
     One row per source line; repeated positions stay separate rows. Missing text becomes 'N/A'.
     Only ``columns`` are computed (a report asks for what it reads, so unused cells are never
-    parsed); the result is fenced (:func:`~bobina.operators.staging.fence`) so report filters on
+    parsed); other columns of ``lines`` among them pass through. With ``by``, such as the workbook a
+    line comes from, lookups hold within these columns only. The result is fenced (:func:`~bobina.operators.staging.fence`) so report filters on
     parsed values do not re-run the parsing.
     """
-    typed = _typed_lines(lines)
+    extra = tuple(c for c in columns if c not in PREPARED_COLUMNS)
+    typed = _typed_lines(lines, tuple(dict.fromkeys((*extra, *by))))
     m = measure_columns(typed)
     measured = typed.withColumns(m)
     flagged = measured.withColumns(status_columns(as_of))
-    enriched = attach_payment_terms(attach_supplier_groups(flagged, groups), terms)
+    enriched = attach_payment_terms(attach_supplier_groups(flagged, groups, by), terms, by)
     na = F.lit(NOT_AVAILABLE)
     full = enriched.select(
         "line_id", "order_no", "pos_no",
@@ -191,6 +194,6 @@ def prepare_order_lines(
         F.coalesce("part_name", na).alias("part_name"),
         "term_description", "maturity_days", *DATE_COLUMNS,
         "order_qty", "open_qty", "delivered_qty", "spend", "price_hc", "open_value", "fill_rate",
-        "is_open", "is_overdue", "is_risk", "days_late", "order_month", "order_year",
+        "is_open", "is_overdue", "is_risk", "days_late", "order_month", "order_year", *extra,
     )
     return fence(full.select(*columns))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from bobina.functions.formats import br_date, br_integer_or_text, br_number
 from bobina.operators.facets import cascading_facet_values, filter_facets, integer_display
-from bobina.operators.ranking import ranked
+from bobina.operators.quotes import keep_offer, number_repeats
+from bobina.operators.ranking import exact_sum, ranked
 
 COMPARISON_COLUMNS = (
     "source", "row_idx", "paper_type", "gsm", "supplier", "current_price", "currency", "pv_kg",
@@ -58,28 +59,25 @@ def ranked_quotes_export(comparison: DataFrame) -> DataFrame:
     )
 
 
-def quote_audit(headers: DataFrame, below: DataFrame, deduped: DataFrame) -> DataFrame:
-    """Per workbook with a header: offer rows in (rows below the header with a cell), rows after
-    cleaning and deduplication, removed rows and the reduction in percent (0 for none)."""
+def quote_audit(headers: DataFrame, offers: DataFrame) -> DataFrame:
+    """Per workbook with a header: offer rows in, rows left by cleaning and deduplication, removed
+    rows and the reduction in percent (0 for none)."""
     found = headers.filter(F.col("header_row").isNotNull()).select("source")
-    original = below.groupBy("source").agg(F.count_distinct("row_idx").alias("original_count"))
-    final = deduped.groupBy("source").agg(F.count(F.lit(1)).alias("final_count"))
-    audit = found.join(original, "source", "left").join(final, "source", "left")
-    o = F.coalesce(F.col("original_count"), F.lit(0)).cast("bigint")
-    f = F.coalesce(F.col("final_count"), F.lit(0)).cast("bigint")
-    removed = F.greatest(o - f, F.lit(0)).cast("bigint")
-    return audit.select(
-        "source", o.alias("original_count"), f.alias("final_count"), removed.alias("removed_count"),
-        F.when(o > 0, removed.cast("double") / o.cast("double") * 100.0).otherwise(F.lit(0.0)).alias("reduction_pct"),
+    marked = number_repeats(offers.withColumn("valid", keep_offer()), "valid")
+    counts = marked.groupBy("source").agg(
+        F.count(F.lit(1)).alias("original_count"), F.count_if(F.col("valid") & (F.col("repeat") == 1)).alias("final_count"))
+    o, f = (F.coalesce(F.col(c), F.lit(0)) for c in ("original_count", "final_count"))
+    return found.join(counts, "source", "left").select(
+        "source", o.alias("original_count"), f.alias("final_count"), (o - f).alias("removed_count"),
+        F.when(o > 0, (o - f).cast("double") / o.cast("double") * 100.0).otherwise(F.lit(0.0)).alias("reduction_pct"),
     )
 
 
 def supplier_mean_tco(deduped: DataFrame) -> DataFrame:
     """Plain mean TCO per kg of each supplier's offers per workbook, ranked cheapest first."""
     means = deduped.filter(F.col("tco_kg").isNotNull()).groupBy("source", "supplier").agg(
-        # Added up in ascending order, so equal prices give equal means whatever the row order.
-        (F.aggregate(F.array_sort(F.collect_list("tco_kg")), F.lit(0.0), lambda total, x: total + x)
-         / F.count(F.lit(1))).alias("mean_tco_kg"), F.count(F.lit(1)).alias("offers"))
+        # Exact sums, so equal prices give equal means whatever the row order.
+        (exact_sum(F.col("tco_kg")) / F.count(F.lit(1))).alias("mean_tco_kg"), F.count(F.lit(1)).alias("offers"))
     r = ranked(means, order=[F.col("mean_tco_kg").asc(), F.col("supplier").asc_nulls_last()],
                partition_by=["source"])
     return r.select("source", "supplier", "mean_tco_kg", "offers", F.col("rank").cast("int").alias("rank"))

@@ -3,16 +3,17 @@
 Workbooks arrive as a long table of cells (``source, sheet, row_idx, col_idx, kind, value``). The
 steps, all per workbook (``source``), never merging offers across workbooks:
 
-1. :func:`detect_header_rows`: score the first fifty rows by the known header words they contain;
-2. :func:`promote_headers`: name every cell below the header by its column's header text;
-3. :func:`conform_quote_schema`: bind headers to the sixteen canonical fields by alias rules;
+1. :func:`workbook_layouts`: find the header row, the one of the first fifty with the most known
+   header words, and the names of its columns;
+2. :func:`field_bindings`: bind the names to the sixteen canonical fields by alias rules;
+3. :func:`data_cells`: the cells below the header with their column's name and field;
 4. :func:`offer_rows`: pivot the bound cells into one typed row per offer (amounts parsed once per
    cell while the data is still long), then derive missing cost fields from the workbook's layout;
 5. :func:`clean_quotes` and :func:`dedupe_quotes`: keep valid offers, then the newest per offer key.
 
-Joins against per-workbook tables (one or a few rows per workbook) are plain equi-joins: adaptive
-execution measures the per-workbook side at run time and broadcasts it when it is small, and
-splits skewed partitions when one workbook is very large. The cell table itself is only ever
+The layouts (one row per workbook) meet the cells in one plain equi-join: adaptive execution measures
+them at run time and broadcasts them when they are small, and splits skewed partitions when one
+workbook is very large. The cell table itself is only ever
 shuffled by (source, row) keys.
 """
 
@@ -84,60 +85,79 @@ def sheet_cells(cells: DataFrame, sheet: str) -> DataFrame:
     return cells.filter(F.col("sheet") == sheet)
 
 
-def detect_header_rows(cells: DataFrame) -> DataFrame:
-    """Per workbook with a quote sheet: the best header score and the earliest row reaching it
-    (NULL when the score is below 2). Only the first fifty rows are searched."""
-    quote = sheet_cells(cells, QUOTE_SHEET)
+def has_value(value: Column) -> Column:
+    """Whether a cell holds anything: neither NULL nor empty text."""
+    return F.coalesce(value != "", F.lit(False))
+
+
+def workbook_layouts(cells: DataFrame) -> DataFrame:
+    """One row per workbook with a quote sheet: the best header score, the earliest row reaching it
+    (``header_row``, NULL when the score is below 2) and that row's ``columns`` as (col_idx, header),
+    left to right, with '.1', '.2', ... appended to names already used further left.
+
+    Only the first fifty rows are searched; all later ones share one group, so the sheet is reduced
+    to at most fifty-one rows per workbook before the shuffle.
+    """
     searched = (F.col("row_idx") >= 0) & (F.col("row_idx") < HEADER_SEARCH_ROWS)
-    norm = F.when(searched, normalize_key(F.col("value")))
-    per_row = quote.withColumn("_norm", norm).groupBy("source", "row_idx").agg(*[
-        F.max(F.col("_norm").contains(tok).cast("int")).alias(f"_t{i}") for i, tok in enumerate(HEADER_TOKENS)
-    ])
+    quote = sheet_cells(cells, QUOTE_SHEET).select(
+        "source", F.when(searched, F.col("row_idx")).alias("_row"), "col_idx", "value")
+    found = F.col("_row").isNotNull()
+    per_row = quote.withColumn("_norm", F.when(found, normalize_key(F.col("value")))).groupBy("source", "_row").agg(
+        *[F.max(F.col("_norm").contains(tok).cast("int")).alias(f"_t{i}") for i, tok in enumerate(HEADER_TOKENS)],
+        F.collect_set(F.when(found & has_value(F.col("value")), F.struct("col_idx", clean_header(F.col("value")).alias("header")))).alias("names"),
+    )
     score = sum(F.coalesce(F.col(f"_t{i}"), F.lit(0)) for i in range(len(HEADER_TOKENS)))
     best = per_row.groupBy("source").agg(
-        F.max(F.struct(score.alias("score"), (-F.col("row_idx")).alias("neg_row"))).alias("b"))
+        F.max(F.struct(score.alias("score"), (-F.col("_row")).alias("neg_row"), F.array_sort("names").alias("names"))).alias("b"))
+    earlier = lambda name, i: F.size(F.filter(F.slice("b.names", 1, i), lambda left: left.header == name.header))
+    numbered = F.transform("b.names", lambda name, i: F.struct(
+        name.col_idx.alias("col_idx"),
+        F.concat(name.header, F.when(earlier(name, i) > 0, F.concat(F.lit("."), earlier(name, i))).otherwise("")).alias("header")))
+    is_header = F.col("b.score") >= HEADER_MIN_SCORE
     return best.select(
-        "source",
-        F.when(F.col("b.score") >= HEADER_MIN_SCORE, -F.col("b.neg_row")).cast("int").alias("header_row"),
-        F.col("b.score").cast("int").alias("score"),
-    )
+        "source", F.when(is_header, -F.col("b.neg_row")).cast("int").alias("header_row"),
+        F.col("b.score").cast("int").alias("score"), F.when(is_header, numbered).alias("columns"))
 
 
-def _with_header_row(cells: DataFrame, headers: DataFrame) -> DataFrame:
-    found = headers.filter(F.col("header_row").isNotNull()).select("source", "header_row")
-    return sheet_cells(cells, QUOTE_SHEET).join(found, on="source", how="inner")
+def detect_header_rows(cells: DataFrame) -> DataFrame:
+    """Per workbook with a quote sheet: the best header score and the earliest row reaching it
+    (NULL when the score is below 2). Only the first fifty rows are searched."""
+    return workbook_layouts(cells).drop("columns")
+
 
+def _by_column(entries: Column, value: str) -> Column:
+    """Map from column index to a field of the entries."""
+    return F.map_from_entries(F.transform(entries, lambda e: F.struct(e.col_idx, e[value])))
 
-def header_names(cells: DataFrame, headers: DataFrame) -> DataFrame:
-    """Per workbook with a header: ``(source, col_idx, header)`` of the header row's cells,
-    cleaned, with '.1', '.2', ... appended to names already used further left."""
-    at_header = _with_header_row(cells, headers).filter(F.col("row_idx") == F.col("header_row"))
-    named = (
-        at_header.filter(F.col("value").isNotNull())
-        .groupBy("source", "col_idx").agg(F.max(clean_header(F.col("value"))).alias("_name"))
-    )
-    seen = Window.partitionBy("source", "_name").orderBy("col_idx")
-    return named.withColumn("_n", F.row_number().over(seen) - 1).select(
-        "source", "col_idx",
-        F.when(F.col("_n") == 0, F.col("_name"))
-        .otherwise(F.concat(F.col("_name"), F.lit("."), F.col("_n").cast("string"))).alias("header"),
-    )
 
+def data_cells(cells: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Quote-sheet cells below their workbook's header row (copies included), each with the
+    ``header`` and the canonical ``field`` of its column, and the workbook's ``bound`` fields."""
+    bindings = field_bindings(F.col("columns"))
+    bits = F.aggregate("bindings", F.lit(0), lambda bits, b: bits + F.pow(F.lit(2), b.field_order).cast("int"))
+    found = layouts.filter(F.col("header_row").isNotNull()).withColumn("bindings", bindings).select(
+        "source", "header_row", _by_column(F.col("columns"), "header").alias("_headers"),
+        _by_column(F.col("bindings"), "field").alias("_fields"), bits.alias("bound"))
+    below = sheet_cells(cells, QUOTE_SHEET).join(found, on="source", how="inner").filter(F.col("row_idx") > F.col("header_row"))
+    return below.select(
+        "source", "row_idx", "col_idx", "kind", "value",
+        F.try_element_at("_headers", F.col("col_idx")).alias("header"),
+        F.try_element_at("_fields", F.col("col_idx")).alias("field"), "bound")
 
-def data_cells(cells: DataFrame, headers: DataFrame) -> DataFrame:
-    """Quote-sheet cells below their workbook's header row (copies included)."""
-    return _with_header_row(cells, headers).filter(F.col("row_idx") > F.col("header_row")).drop("header_row")
 
+def filled_rows(below: DataFrame) -> DataFrame:
+    """The cells of rows in which at least one cell has a value, each once."""
+    in_row = Window.partitionBy("source", "row_idx")
+    filled = below.withColumn("_filled", F.max(has_value(F.col("value"))).over(in_row)).filter("_filled").drop("_filled")
+    return filled.dropDuplicates(["source", "row_idx", "col_idx"])
 
-def promote_headers(cells: DataFrame, headers: DataFrame | None = None,
-                    names: DataFrame | None = None) -> DataFrame:
+
+def promote_headers(cells: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
     """Every quote-sheet cell below its workbook's header row, once, named by its column's header
-    ('Unnamed: c' for a column without a header cell)."""
-    headers = detect_header_rows(cells) if headers is None else headers
-    names = header_names(cells, headers) if names is None else names
-    below = data_cells(cells, headers).dropDuplicates(["source", "row_idx", "col_idx"])
-    named = below.join(names, on=["source", "col_idx"], how="left")
-    return named.select(
+    ('Unnamed: c' for a column whose header cell is missing or empty). Rows without any value are
+    left out."""
+    below = data_cells(cells, workbook_layouts(cells) if layouts is None else layouts)
+    return filled_rows(below).select(
         "source", "row_idx", "col_idx",
         F.coalesce(F.col("header"), F.concat(F.lit("Unnamed: "), F.col("col_idx").cast("string"))).alias("header"),
         "kind", "value",
@@ -167,39 +187,39 @@ def _alias_table() -> Column:
     return F.expr(f"array({items})")
 
 
-def conform_quote_schema(names: DataFrame) -> DataFrame:
-    """Bind header names ``(source, col_idx, header)`` to canonical fields.
+def field_bindings(columns: Column) -> Column:
+    """Bind a workbook's columns, an array of (col_idx, header), to canonical fields: an array of
+    (field_order, field, col_idx, header).
 
     For each field, the first alias (in priority order) that some column equals or contains decides;
     an exact match beats a containing one, and the leftmost column wins. When a later field binds a
     column already bound, the later field keeps it and the earlier field is unbound.
     """
-    matches = (
-        names.withColumn("_norm", normalize_key(F.col("header")))
-        .select("source", "col_idx", "header", "_norm", F.explode(_alias_table()).alias("a"))
-        .filter(F.col("_norm").contains(F.col("a.alias")))
-    )
-    choice = matches.groupBy("source", "a.field_order", "a.field").agg(
-        F.min(F.struct(
-            F.col("a.alias_order").alias("alias_order"),
-            (F.col("_norm") != F.col("a.alias")).alias("inexact"),
-            F.col("col_idx").alias("col_idx"),
-            F.col("header").alias("header"),
-        )).alias("c")
-    )
-    per_column = choice.groupBy("source", "c.col_idx").agg(
-        F.max(F.struct("field_order", "field", F.col("c.header").alias("header"))).alias("w"))
-    return per_column.select(
-        "source", F.col("w.field").alias("field"), F.col("col_idx").cast("int").alias("col_idx"),
-        F.col("w.header").alias("header"),
-    )
+    keyed = F.transform(columns, lambda c: F.struct(c.col_idx.alias("col_idx"), c.header.alias("header"), normalize_key(c.header).alias("key")))
+    matches = F.array_sort(F.flatten(F.transform(keyed, lambda c: F.transform(
+        F.filter(_alias_table(), lambda a: F.contains(c.key, a["alias"])),
+        lambda a: F.struct(a.field_order.alias("field_order"), a.alias_order.alias("alias_order"), (c.key != a["alias"]).alias("inexact"),
+                           c.col_idx.alias("col_idx"), a.field.alias("field"), c.header.alias("header"))))))
+    # Matches lie in order of preference within each field: fold them to the first of every field,
+    # where a later field replaces an earlier one in the same column.
+    chosen = F.aggregate(
+        matches, F.filter(matches, lambda m: F.lit(False)),
+        lambda kept, m: F.when(F.exists(kept, lambda k: k.field_order == m.field_order), kept).otherwise(F.array_append(kept, m)))
+    return F.transform(
+        F.filter(chosen, lambda m: ~F.exists(chosen, lambda k: (k.col_idx == m.col_idx) & (k.field_order > m.field_order))),
+        lambda m: F.struct(m.field_order.alias("field_order"), m.field.alias("field"), m.col_idx.alias("col_idx"), m.header.alias("header")))
 
 
-def field_flags(bindings: DataFrame) -> DataFrame:
-    """One row per workbook: ``bound_<field>`` for every canonical field."""
-    return bindings.groupBy("source").agg(*[
-        F.max(F.col("field") == f).alias(f"bound_{f}") for f in FIELD_NAMES
-    ])
+def conform_quote_schema(names: DataFrame) -> DataFrame:
+    """Bind header names ``(source, col_idx, header)`` to canonical fields (see :func:`field_bindings`)."""
+    columns = names.groupBy("source").agg(F.collect_list(F.struct("col_idx", "header")).alias("columns"))
+    return bound_columns(columns)
+
+
+def bound_columns(layouts: DataFrame) -> DataFrame:
+    """One row per bound field of each workbook: its column and header."""
+    return layouts.select("source", F.explode(field_bindings(F.col("columns"))).alias("b")).select(
+        "source", "b.field", F.col("b.col_idx").cast("int").alias("col_idx"), "b.header")
 
 
 def _bound(field: str) -> Column:
@@ -218,15 +238,14 @@ def derived_flags() -> dict[str, Column]:
     }
 
 
-def offer_rows(below: DataFrame, bindings: DataFrame) -> DataFrame:
-    """One row per data row (cells below the header), with every canonical field typed.
+def offer_rows(cells: DataFrame) -> DataFrame:
+    """One row per data row of :func:`data_cells` with a value, with every canonical field typed.
 
     Numeric cells: numbers as they are, text by the amount rule (dots repaired), datetimes NULL.
     Text fields: the cell value unchanged. Price date: a datetime cell's value, or text in one of
     the two date forms. Unbound fields are NULL; ``present_<field>`` tells whether the row has a
-    cell in the bound column. Workbook flags ``bound_<field>`` are attached.
+    cell in the bound column, and ``bound_<field>`` whether the workbook has the field.
     """
-    cells = below.join(bindings.select("source", "col_idx", "field"), on=["source", "col_idx"], how="left")
     cells = parse_amounts(cells, {"_text_amount": "value"}, repair_dots=True)
     cells = parse_dates(cells, {"_text_date": "value"}, serials=False)
     cells = cells.withColumns({
@@ -241,59 +260,60 @@ def offer_rows(below: DataFrame, bindings: DataFrame) -> DataFrame:
         *[F.max(F.when(field == f, F.col("value"))).alias(f) for f in TEXT_FIELDS],
         F.max(F.when(field == DATE_FIELD, F.col("_date"))).alias(DATE_FIELD),
         *[F.max(field == f).alias(f"present_{f}") for f in ("paper_type", "supplier")],
+        F.max("bound").alias("bound"), F.max(has_value(F.col("value"))).alias("_filled"),
     )
-    return rows.join(field_flags(bindings), on="source", how="left")
+    flags = {f"bound_{f}": F.col("bound").bitwiseAND(1 << i) != 0 for i, f in enumerate(FIELD_NAMES)}
+    return rows.filter("_filled").withColumns(flags).drop("_filled", "bound")
 
 
 def derive_costs(rows: DataFrame) -> DataFrame:
     """Fill cost fields the workbook lacks, in order: tco_kg from current_price, pv_kg from tco_kg,
-    tco_m2 = tco_kg * gsm / 1000, pv_m2 = pv_kg * gsm / 1000. Bound fields are never filled."""
+    tco_m2 = tco_kg * (gsm / 1000), pv_m2 = pv_kg * (gsm / 1000). Bound fields are never filled."""
     flags = derived_flags()
     out = rows.withColumn("tco_kg", F.when(_bound("tco_kg"), F.col("tco_kg"))
                           .when(_bound("current_price"), F.col("current_price")))
     out = out.withColumn("pv_kg", F.when(_bound("pv_kg"), F.col("pv_kg"))
                          .when(flags["has_tco_kg"], F.col("tco_kg")))
     out = out.withColumn("tco_m2", F.when(_bound("tco_m2"), F.col("tco_m2"))
-                         .when(flags["has_tco_kg"] & _bound("gsm"), F.col("tco_kg") * F.col("gsm") / 1000.0))
+                         .when(flags["has_tco_kg"] & _bound("gsm"), F.col("tco_kg") * (F.col("gsm") / 1000.0)))
     out = out.withColumn("pv_m2", F.when(_bound("pv_m2"), F.col("pv_m2"))
-                         .when(flags["has_pv_kg"] & _bound("gsm"), F.col("pv_kg") * F.col("gsm") / 1000.0))
+                         .when(flags["has_pv_kg"] & _bound("gsm"), F.col("pv_kg") * (F.col("gsm") / 1000.0)))
     return out.withColumns(flags)
 
 
 class QuoteWorkbooks:
-    """The shared intermediate tables of one run over a cell table: header rows, header names,
-    field bindings, data cells and typed offers (with derived costs). Each is built on first use;
-    reports built from one instance share these plans, so adaptive execution reuses their
-    shuffles."""
+    """The shared intermediate tables of one run over a cell table, each built on first use: one
+    layout row per workbook, the cells below the headers and the typed offers with derived costs.
+    Offers take two scans of the cells, one for the layouts and one joined with them."""
 
-    def __init__(self, cells: DataFrame, headers: DataFrame | None = None):
+    def __init__(self, cells: DataFrame, layouts: DataFrame | None = None):
         self.cells = cells
-        if headers is not None:
-            self.headers = headers
+        if layouts is not None:
+            self.layouts = layouts
 
     @cached_property
-    def headers(self) -> DataFrame:
-        """Header row per workbook; pass a written copy to the constructor to reuse it."""
-        return detect_header_rows(self.cells)
+    def layouts(self) -> DataFrame:
+        """Layout per workbook; pass a written copy to the constructor to reuse it."""
+        return workbook_layouts(self.cells)
 
     @cached_property
-    def names(self) -> DataFrame:
-        return header_names(self.cells, self.headers)
+    def headers(self) -> DataFrame:
+        return self.layouts.drop("columns")
 
     @cached_property
     def bindings(self) -> DataFrame:
-        return conform_quote_schema(self.names)
+        return bound_columns(self.layouts)
 
     @cached_property
     def below(self) -> DataFrame:
-        return data_cells(self.cells, self.headers)
+        return data_cells(self.cells, self.layouts)
 
     @cached_property
     def offers(self) -> DataFrame:
-        return derive_costs(offer_rows(self.below, self.bindings))
+        return derive_costs(offer_rows(self.below))
 
     def promoted(self) -> DataFrame:
-        return promote_headers(self.cells, self.headers, self.names)
+        return promote_headers(self.cells, self.layouts)
 
     def clean(self) -> DataFrame:
         return clean_quotes(self.offers)
@@ -325,8 +345,9 @@ def clean_quotes(offers: DataFrame) -> DataFrame:
     return offers.filter(keep_offer())
 
 
-def dedupe_quotes(clean: DataFrame) -> DataFrame:
-    """Newest row per workbook and offer key; text keys normalized in the output too.
+def number_repeats(offers: DataFrame, *within: str) -> DataFrame:
+    """Number the offers of each workbook with the same key (``repeat``, newest first) and
+    normalize their text keys; rows that differ in the columns ``within`` are told apart.
 
     The key is whichever of :data:`DEDUPE_KEY` the workbook has (absent fields are NULL in every
     row of the workbook, so they never split a group); a workbook with none of them keys on all
@@ -337,19 +358,16 @@ def dedupe_quotes(clean: DataFrame) -> DataFrame:
     has["pv_kg"] = flags["has_pv_kg"]
     has["pv_m2"] = flags["has_pv_m2"]
     none_of_key = ~F.greatest(*[has[f] for f in DEDUPE_KEY])
-    normalized = clean.withColumns({
-        f: F.when(_bound(f), normalize_key(F.col(f))) for f in TEXT_FIELDS
-    }).withColumn("_none_of_key", none_of_key)
-    fallback = [F.when(F.col("_none_of_key"), F.col(f)).alias(f"_k_{f}")
-                for f in ("bonus_ton", "tco_kg", "tco_m2", "working_days")]
-    keyed = normalized.select("*", *fallback)
-    newest = Window.partitionBy("source", *DEDUPE_KEY, *[f"_k_{f}" for f in ("bonus_ton", "tco_kg", "tco_m2", "working_days")]).orderBy(
+    normalized = offers.withColumns({f: F.when(_bound(f), normalize_key(F.col(f))) for f in TEXT_FIELDS})
+    others = {f"_k_{f}": F.when(none_of_key, F.col(f)) for f in ("bonus_ton", "tco_kg", "tco_m2", "working_days")}
+    newest = Window.partitionBy("source", *within, *DEDUPE_KEY, *others).orderBy(
         F.col(DATE_FIELD).desc_nulls_last(), F.col("row_idx").asc())
-    return (
-        keyed.withColumn("_n", F.row_number().over(newest))
-        .filter(F.col("_n") == 1)
-        .drop("_n", "_none_of_key", *[f"_k_{f}" for f in ("bonus_ton", "tco_kg", "tco_m2", "working_days")])
-    )
+    return normalized.withColumns(others).withColumn("repeat", F.row_number().over(newest)).drop(*others)
+
+
+def dedupe_quotes(clean: DataFrame) -> DataFrame:
+    """Newest row per workbook and offer key; text keys normalized in the output too."""
+    return number_repeats(clean).filter(F.col("repeat") == 1).drop("repeat")
 
 
 def extract_assumptions(cells: DataFrame) -> DataFrame:

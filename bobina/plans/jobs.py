@@ -80,18 +80,18 @@ def paper_receipts_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_quote_comparison(spark: SparkSession, folder: str, out_dir: str | None = None) -> dict[str, str]:
-    """Analyse every quote workbook: write the header rows (detected once and reused), the
-    deduplicated quotes, the per-workbook audit, the assumptions, the list of workbooks without a
+    """Analyse every quote workbook: write their layouts (header rows and columns, found once and
+    reused), the deduplicated quotes, the per-workbook audit, the assumptions, the list of workbooks without a
     header row, the ranked comparison and its Brazilian-formatted export."""
     out = _out(spark, "quotes", out_dir)
     cells = spark.read.parquet(table_path(folder, "quote_cells"))
-    paths = {"headers": write_table(quote_ops.detect_header_rows(cells), os.path.join(out, "header_rows"))}
-    wb = quote_ops.QuoteWorkbooks(cells, headers=spark.read.parquet(paths["headers"]))
+    paths = {"headers": write_table(quote_ops.workbook_layouts(cells), os.path.join(out, "header_rows"))}
+    wb = quote_ops.QuoteWorkbooks(cells, layouts=spark.read.parquet(paths["headers"]))
     paths["deduped"] = write_table(wb.deduped().select(*quote_ops.OFFER_COLUMNS), os.path.join(out, "quotes"))
     deduped = spark.read.parquet(paths["deduped"])
     paths["missing_headers"] = write_table(
         wb.headers.filter(F.col("header_row").isNull()), os.path.join(out, "workbooks_without_header"))
-    paths["audit"] = write_table(quote_reports.quote_audit(wb.headers, wb.below, deduped), os.path.join(out, "quote_audit"))
+    paths["audit"] = write_table(quote_reports.quote_audit(wb.headers, wb.offers), os.path.join(out, "quote_audit"))
     paths["assumptions"] = write_table(quote_ops.extract_assumptions(cells), os.path.join(out, "assumptions"))
     paths["comparison"] = write_table(quote_reports.quote_comparison(deduped), os.path.join(out, "quote_comparison"))
     ranked = spark.read.parquet(paths["comparison"])

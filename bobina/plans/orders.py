@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from bobina.functions.text import normalize_key
 from bobina.operators import order_reports as reports
 from bobina.operators import orders as ops
-from bobina.operators import prices
+from bobina.operators import positions, prices
 from bobina.operators.facets import facet_values, filter_facets
-from bobina.sources.tables import PO_LINES_REQUIRED, read_table
+from bobina.sources.tables import PO_LINES_REQUIRED, PO_LINES_SCHEMA, read_table
 
 # Facets a buyer can select on the order dashboards, in display order.
 ORDER_FACETS = ("order_year", "supplier_group", "buyer", "supplier_name", "supplier_country", "currency")
@@ -253,3 +253,37 @@ def supplier_spellings(spark: SparkSession, folder: str) -> DataFrame:
     )
     keys = names.groupBy("supplier_key").agg(F.count(F.lit(1)).alias("spellings")).filter(F.col("spellings") > 1)
     return names.join(keys, "supplier_key").select("supplier_key", "supplier_name", "lines", "spellings")
+
+
+def current_positions(spark: SparkSession, folder: str, columns: tuple[str, ...], raw: tuple[str, ...]) -> DataFrame:
+    """``columns`` of the prepared lines, for the latest line of each position; ``raw`` names the
+    extract's columns they are made of."""
+    return ops.prepare_order_lines(
+        positions.latest_positions(po_lines(spark, folder), raw), read_table(spark, folder, "supplier_groups"),
+        read_table(spark, folder, "payment_terms"), columns=columns)
+
+
+def current_order_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order position once, in its latest state over all extracts."""
+    return current_positions(spark, folder, positions.CURRENT_COLUMNS, tuple(PO_LINES_SCHEMA.names))
+
+
+def supplier_otif(spark: SparkSession, folder: str) -> DataFrame:
+    """Per supplier: the share of deliveries on time and in full, and the mean delay."""
+    dates = ("conf_date", "desired_date", "delivery_date")
+    columns = ("supplier_name", *dates, "order_qty", "delivered_qty")
+    return positions.supplier_otif(current_positions(spark, folder, columns, columns))
+
+
+def payment_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Open value per month in which it will fall due, and order currency."""
+    return positions.payment_forecast(current_positions(
+        spark, folder, ("currency", "conf_date", "desired_date", "maturity_days", "is_open", "open_value"),
+        ("currency", "conf_date", "desired_date", "payment_terms", "pos_value", "open_qty", "order_qty")))
+
+
+def cheapest_supplier_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per part and year: what buying all from the cheapest supplier would have saved."""
+    return positions.cheapest_supplier_savings(current_positions(
+        spark, folder, ("part_no", "supplier_name", "order_year", "price_hc", "order_qty"),
+        ("part_no", "supplier_name", "order_date", "price_hc", "order_qty")))

@@ -49,10 +49,8 @@ def extract_assumptions(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_quote_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed amount of every numeric field cell of every offer row."""
-    wb = workbooks(spark, folder)
-    numeric = wb.bindings.filter(F.col("field").isin(*ops.NUMERIC_FIELDS)).select("source", "col_idx", "field")
-    bound = wb.below.join(numeric, ["source", "col_idx"], how="inner").dropDuplicates(["source", "row_idx", "field"])
-    parsed = parse_amounts(bound, {"_text": "value"}, repair_dots=True)
+    numeric = ops.filled_rows(workbooks(spark, folder).below).filter(F.col("field").isin(*ops.NUMERIC_FIELDS))
+    parsed = parse_amounts(numeric, {"_text": "value"}, repair_dots=True)
     return parsed.select(
         "source", "row_idx", "field",
         F.when(F.col("kind") == "number", F.col("value").try_cast("double"))
@@ -88,7 +86,7 @@ def ranked_quotes_export(spark: SparkSession, folder: str) -> DataFrame:
 def quote_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per workbook: offer rows in, rows kept, removed and reduction in percent."""
     wb = workbooks(spark, folder)
-    return reports.quote_audit(wb.headers, wb.below, wb.deduped())
+    return reports.quote_audit(wb.headers, wb.offers)
 
 
 def supplier_mean_tco(spark: SparkSession, folder: str) -> DataFrame:

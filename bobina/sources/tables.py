@@ -95,13 +95,14 @@ SCHEMAS = {
     "po_lines": PO_LINES_SCHEMA,
     "receipts": RECEIPTS_SCHEMA,
     "quote_cells": QUOTE_CELLS_SCHEMA,
+    "sheet_cells": QUOTE_CELLS_SCHEMA,
     "workbooks": WORKBOOKS_SCHEMA,
     "supplier_groups": SUPPLIER_GROUPS_SCHEMA,
     "payment_terms": PAYMENT_TERMS_SCHEMA,
 }
 
 
-FACT_TABLES = ("po_lines", "receipts", "quote_cells")
+FACT_TABLES = ("po_lines", "receipts", "quote_cells", "sheet_cells")
 
 
 class MissingColumnsError(ValueError):
@@ -112,8 +113,9 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def conform(df: DataFrame, schema: T.StructType, required: tuple[str, ...] = ()) -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType, required: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
     """Project ``df`` onto ``schema``: known columns cast to their type, absent ones typed NULLs.
+    The columns in ``keep`` follow as they are.
 
     Raises :class:`MissingColumnsError` naming every absent required column.
     """
@@ -125,7 +127,7 @@ def conform(df: DataFrame, schema: T.StructType, required: tuple[str, ...] = ())
         (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType))
         .alias(f.name)
         for f in schema.fields
-    ])
+    ], *[c for c in keep if c not in schema.names])
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -56,3 +56,8 @@ def test_no_python_in_quote_and_receipt_paths(spark, folder, capsys):
     for df in (quotes.quote_summary(spark, folder), receipts.monthly_volume_grid(spark, folder)):
         text = plan(df, capsys)
         assert not any(node in text for node in PYTHON_NODES)
+
+
+@pytest.mark.parametrize("query, scans", [(quotes.quote_summary, 2), (quotes.promote_headers, 2), (quotes.quote_audit, 3)])
+def test_quote_reports_scan_the_cells_seldom(spark, folder, capsys, query, scans):
+    assert len(re.findall(r"\(\d+\) Scan parquet", plan(query(spark, folder), capsys))) <= scans

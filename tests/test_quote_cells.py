@@ -16,12 +16,14 @@ def cells(spark, rows):
 
 def test_cells_without_value_stay(spark, scratch):
     table = cells(spark, [(0, 0, "Impress Type"), (0, 1, "Supplier"), (0, 2, "Current Price"), (0, 3, ""),
-                          (1, 0, "Offset"), (1, 1, "A"), (1, 2, None), (1, 3, "x"), (1, 4, None)])
+                          (1, 0, "Offset"), (1, 1, "A"), (1, 2, None), (1, 3, "x"), (1, 4, None), (1, 5, ""),
+                          (2, 0, ""), (2, 2, None)])
     got = {(r.row_idx, r.col_idx): (r.header, r.value) for r in promote_headers(table).collect()}
     assert got == {(1, 0): ("Impress Type", "Offset"), (1, 1): ("Supplier", "A"), (1, 2): ("Current Price", None),
-                   (1, 3): ("", "x"), (1, 4): ("Unnamed: 4", None)}
+                   (1, 3): ("Unnamed: 3", "x"), (1, 4): ("Unnamed: 4", None), (1, 5): ("Unnamed: 5", "")}
     table.write.parquet(f"{scratch}/quote_cells.parquet")
     assert [(r.row_idx, r.field, r.amount) for r in quotes.parse_quote_amounts(spark, scratch).collect()] == [(1, "current_price", None)]
+    assert [(r.original_count, r.final_count) for r in quotes.quote_audit(spark, scratch).collect()] == [(1, 0)]
 
 
 def test_equal_means_tie_by_supplier(spark):

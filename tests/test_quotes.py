@@ -83,7 +83,7 @@ def test_offers_costs_and_dedupe(spark):
     assert deduped[2].supplier == "acme" and deduped[2].paper_type == "offset" and deduped[2].currency == "brl"
     again = ops.dedupe_quotes(wb.deduped())
     assert sorted(again.collect()) == sorted(wb.deduped().collect())
-    audit = reports.quote_audit(wb.headers, wb.below, wb.deduped()).first()
+    audit = reports.quote_audit(wb.headers, wb.offers).first()
     assert (audit.original_count, audit.final_count, audit.removed_count) == (6, 3, 3)
     assert audit.reduction_pct == pytest.approx(50.0)
     summary = reports.quote_summary(wb.deduped()).first()
