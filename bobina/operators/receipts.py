@@ -7,6 +7,8 @@ row, broadcast into a semi-join, so the slice never collects anything to the dri
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,16 +58,23 @@ def clean_receipts(receipts: DataFrame) -> DataFrame:
 
     Raises :class:`~bobina.sources.tables.MissingColumnsError` when a sheet column is absent.
     """
-    receipts = conform(receipts, RECEIPTS_SCHEMA, RECEIPTS_REQUIRED)
+    return keep_receipts(conform(receipts, RECEIPTS_SCHEMA, RECEIPTS_REQUIRED), ("receipt_id",))
+
+
+def keep_receipts(receipts: DataFrame, key: tuple[str, ...], given: Mapping[str, str] | None = None) -> DataFrame:
+    """Type raw receipt rows and keep the valid ones (see :func:`clean_receipts`), led by the ``key``
+    columns. ``given`` names columns with amounts that are numbers already; they go before the text."""
+    given = dict(given or {})
     typed = receipts.select(
-        "receipt_id",
+        *key,
         supplier_code(F.col("supplier_name")).alias("supplier_code"),
         supplier_name(F.col("supplier_name")).alias("supplier"),
         strip_ws(F.col("mat_description")).alias("mat_description"),
         strip_ws(F.col("material_group")).alias("material_group"),
-        "quantity_kg", "value_eur", "month_year",
+        "quantity_kg", "value_eur", "month_year", *given.values(),
     )
     amounts = parse_amounts(typed, {"quantity_kg": "quantity_kg", "value_eur": "value_eur"}, repair_dots=False)
+    amounts = amounts.withColumns({c: F.coalesce(F.col(number), F.col(c)) for c, number in given.items()})
     dated = fence(parse_months(amounts, "month_date", "month_year"))
     kept = dated.filter(
         F.col("supplier").isNotNull() & (F.col("supplier") != "")
@@ -73,7 +82,7 @@ def clean_receipts(receipts: DataFrame) -> DataFrame:
         & (F.col("quantity_kg") > 0) & (F.col("value_eur") > 0)
     )
     return kept.select(
-        "receipt_id", "supplier_code", "supplier", "mat_description", "material_group",
+        *key, "supplier_code", "supplier", "mat_description", "material_group",
         "quantity_kg", "value_eur", (F.col("value_eur") / F.col("quantity_kg")).alias("eur_per_kg"),
         "month_date", F.year("month_date").alias("year"), F.month("month_date").alias("month"),
     )

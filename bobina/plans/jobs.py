@@ -13,13 +13,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bobina.operators import order_reports, quote_reports, receipts as receipt_ops
+from bobina.operators import order_reports, quote_reports, receipts as receipt_ops, sheets
 from bobina.operators import quotes as quote_ops
 from bobina.operators.orders import PREPARED_COLUMNS
 from bobina.plans import orders as order_plans
 from bobina.session import run_folder
 from bobina.sources.exports import export_csv, write_table
-from bobina.sources.tables import RECEIPTS_REQUIRED, RECEIPTS_SCHEMA, conform, table_path
+from bobina.sources.tables import RECEIPTS_REQUIRED, RECEIPTS_SCHEMA, conform, read_table, table_path
 
 
 def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
@@ -104,3 +104,39 @@ def quote_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Run the quote job and return the ranked comparison, as written."""
     paths = run_quote_comparison(spark, folder)
     return spark.read.parquet(paths["comparison"]).select(*quote_reports.COMPARISON_COLUMNS, "rank")
+
+
+def run_orders_from_workbooks(spark: SparkSession, folder: str, out_dir: str | None = None) -> dict[str, str]:
+    """Turn the order workbooks among the sheet cells into prepared order lines, written by order
+    year, and list the sheets and columns that each workbook lacks."""
+    out = _out(spark, "order-workbooks", out_dir)
+    cells = read_table(spark, folder, "sheet_cells")
+    paths = {"layouts": write_table(sheets.sheet_layouts(cells, sheets.ORDER_SHEETS), os.path.join(out, "layouts"))}
+    layouts = spark.read.parquet(paths["layouts"])
+    paths["missing"] = write_table(sheets.missing_columns(layouts, sheets.ORDER_SHEETS), os.path.join(out, "missing_columns"))
+    lines = sheets.order_lines_from_sheets(cells, layouts)
+    paths["prepared"] = write_table(lines, os.path.join(out, "order_lines_prepared"), ("order_year",))
+    return paths
+
+
+def orders_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the order workbook job and return the prepared lines, as written."""
+    written = spark.read.parquet(run_orders_from_workbooks(spark, folder)["prepared"])
+    return written.withColumn("order_year", F.col("order_year").cast("int")).select(*sheets.SHEET_LINE_COLUMNS)
+
+
+def run_receipts_from_workbooks(spark: SparkSession, folder: str, out_dir: str | None = None) -> dict[str, str]:
+    """Turn the receipt workbooks among the sheet cells into cleaned receipts; workbooks that lack a
+    required column are rejected and listed with the columns they lack."""
+    out = _out(spark, "receipt-workbooks", out_dir)
+    cells = read_table(spark, folder, "sheet_cells")
+    paths = {"layouts": write_table(sheets.sheet_layouts(cells, sheets.RECEIPT_SHEETS), os.path.join(out, "layouts"))}
+    layouts = spark.read.parquet(paths["layouts"])
+    paths["rejected"] = write_table(sheets.missing_columns(layouts, sheets.RECEIPT_SHEETS), os.path.join(out, "rejected_workbooks"))
+    paths["clean"] = write_table(sheets.receipts_from_sheets(cells, layouts), os.path.join(out, "clean_receipts"))
+    return paths
+
+
+def receipts_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the receipt workbook job and return the cleaned receipts, as written."""
+    return spark.read.parquet(run_receipts_from_workbooks(spark, folder)["clean"])
