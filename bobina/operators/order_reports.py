@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bobina.functions.formats import brl, br_number
+from bobina.functions.formats import br_number, br_percent, brl
 from bobina.operators.ranking import abc_classes, exact_sum, ranked, top_n
 
 HOME_COUNTRY = "BRA"
@@ -214,6 +214,19 @@ def abc_items(prepared: DataFrame) -> DataFrame:
         "abc", "rank")
 
 
+def abc_report(suppliers: DataFrame, items: DataFrame) -> DataFrame:
+    """The ABC tables of suppliers and items as report text, one after the other; ``avg_price`` stays a number."""
+    def text(table: DataFrame, report: str) -> DataFrame:
+        own = [F.col(c) if c in table.columns else F.lit(None).cast(kind).alias(c)
+               for c, kind in (("supplier_name", "string"), ("part_no", "string"), ("part_name", "string"), ("avg_price", "double"))]
+        return table.select(
+            F.lit(report).alias("report"), "rank", *own[:3], brl(F.col("spend")).alias("spend_text"),
+            br_number(F.col("orders"), 0).alias("orders_text"), br_number(F.col("lines"), 0).alias("lines_text"),
+            br_percent(F.col("share")).alias("share_text"), br_percent(F.col("cum_share")).alias("cum_share_text"), "abc", own[3])
+
+    return text(suppliers, "suppliers").unionByName(text(items, "items"))
+
+
 def pareto_suppliers(prepared: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` largest suppliers with cumulative share of the total spend in percent."""
     return abc_suppliers(prepared).filter(F.col("rank") <= n).select(

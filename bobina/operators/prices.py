@@ -107,6 +107,18 @@ def price_history(prepared: DataFrame) -> DataFrame:
     return r.select("line_id", "part_no", "order_date", "price_hc", "supplier_name", "seq")
 
 
+def price_history_by_supplier(prepared: DataFrame) -> DataFrame:
+    """Every dated price, numbered in time order within its part and supplier, with the supplier's
+    price before it and the change since (no ratio to a price of 0)."""
+    columns = ("line_id", "part_no", "supplier_name", "order_date", "price_hc")
+    r = ranked(dated_prices(prepared).select(*columns), order=[F.col("order_date"), F.col("line_id")],
+               partition_by=["part_no", "supplier_name"], rank_col="seq",
+               previous={"prev_date": "order_date", "prev_price": "price_hc"})
+    price, before = F.col("price_hc"), F.col("prev_price")
+    return r.select(*columns, "seq", "prev_date", "prev_price", (price - before).alias("change_brl"),
+                    F.when(before != 0, price / before - 1).alias("change_pct"))
+
+
 def part_price_overview(prepared: DataFrame) -> DataFrame:
     """Price statistics of every part joined with its latest price change (NULL when none)."""
     stats = part_price_stats(prepared)

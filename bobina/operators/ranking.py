@@ -3,9 +3,10 @@
 A window with no ``partitionBy`` (or one whose partition holds a third of the data) runs in one
 task. :func:`ranked` computes exact 1-based ranks and running sums over any number of rows instead:
 
-1. rows are range-partitioned on (group, order) into slices, and the slice number is pinned by
-   writing the rows with it as a Parquet table in a run folder under the shared checkpoint root
-   (``spark.checkpoint.dir``), so retries and both uses below read the same slices;
+1. rows are range-partitioned on (group, order) into slices, whose number grows with the input's
+   size, and the slice number is pinned by writing the rows with it as a temporary Parquet table
+   under the shared checkpoint root (``spark.checkpoint.dir``), so retries and both uses below read
+   the same slices; the session deletes the table when it ends;
 2. per (group, slice) counts and sums are aggregated (at most groups + slices rows) and turned into
    offsets by a window over each group's slices;
 3. each slice ranks its own rows and adds the offsets of the slices before it.
@@ -22,7 +23,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bobina.session import run_folder
+from bobina.session import temporary_table
 
 EXACT = "decimal(38,6)"
 HELD = 1e20  # sums of 10**12 smaller values fit the decimal
@@ -51,9 +52,20 @@ def exact_sum(col: Column) -> Column:
     return F.coalesce(F.sum(exact(col)).cast("double") + F.coalesce(rest, F.lit(0.0)), rest)
 
 
+SLICE_BYTES = 512 << 20
+UNKNOWN_BYTES = 1 << 62  # the optimizer gives unknown inputs the largest size there is
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Size of the files that ``df`` reads, by the optimizer's figures; inputs of unknown size count 0."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(k).stats().sizeInBytes())) for k in range(leaves.size())]
+    return sum(size for size in sizes if size < UNKNOWN_BYTES)
+
+
 def _slices(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "8")), 1)
+    at_least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
+    return max(at_least, -(-input_bytes(df) // SLICE_BYTES), 1)
 
 
 def ranked(
@@ -63,31 +75,36 @@ def ranked(
     running: Mapping[str, Column] | None = None,
     rank_col: str = "rank",
     slices: int | None = None,
+    previous: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add ``rank_col`` (1-based ``row_number`` by ``order`` within ``partition_by``) and, for each
     ``name: value`` of ``running``, the running sum ``name`` (rows up to and including this one)
-    and the group total ``name_total``.
+    and the group total ``name_total``. For each ``name: column`` of ``previous``, ``name`` is that
+    column of the row before in the group, NULL for the first; this needs an ascending ``order``.
 
     ``order`` must be a total order (end it with a unique key) for ranks to be deterministic.
     Running values should be exact decimals (see :func:`exact`).
     """
-    running = dict(running or {})
+    running, previous = dict(running or {}), dict(previous or {})
     groups = list(partition_by)
     n = slices or _slices(df)
     value_cols = {name: f"_v_{i}" for i, name in enumerate(running)}
     base = df.withColumns({value_cols[name]: expr for name, expr in running.items()}) if running else df
     spark = df.sparkSession
     range_keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
-    pinned = run_folder(spark, "ranked")
+    pinned = temporary_table(spark, "ranked")
     (base.repartitionByRange(n, *range_keys)
      .withColumn("_slice", F.spark_partition_id())
      .write.parquet(pinned))
     stable = spark.read.parquet(pinned)
+    last = F.struct(*[key.alias(f"_by{i}") for i, key in enumerate(order)], *[F.col(c).alias(f"_is{i}") for i, c in enumerate(previous.values())])
     stats = stable.groupBy(*groups, "_slice").agg(
         F.count(F.lit(1)).alias("_count"),
         *[F.sum(c).alias(f"_s{c}") for c in value_cols.values()],
+        *([F.max(last).alias("_last")] if previous else []),
     )
-    before = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    in_group = Window.partitionBy(*groups).orderBy("_slice")
+    before = in_group.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*groups)
     offsets = stats.select(
         *[F.col(g).alias(f"_g_{i}") for i, g in enumerate(groups)],
@@ -95,6 +112,7 @@ def ranked(
         F.coalesce(F.sum("_count").over(before), F.lit(0)).alias("_rank0"),
         *[F.coalesce(F.sum(f"_s{c}").over(before), F.lit(0)).alias(f"_r0{c}") for c in value_cols.values()],
         *[F.sum(f"_s{c}").over(whole).alias(f"_t{c}") for c in value_cols.values()],
+        *([F.lag("_last").over(in_group).alias("_before")] if previous else []),
     )
     if not groups:
         # At most `n` rows: one per slice.
@@ -105,11 +123,14 @@ def ranked(
     joined = stable.join(offsets, on=cond, how="inner")
     in_slice = Window.partitionBy(*groups, "_slice").orderBy(*order)
     upto = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = joined.withColumn(rank_col, F.col("_rank0") + F.row_number().over(in_slice))
+    out = joined.withColumn("_nth", F.row_number().over(in_slice)).withColumn(rank_col, F.col("_rank0") + F.col("_nth"))
     for name, c in value_cols.items():
         out = out.withColumn(name, F.col(f"_r0{c}") + F.sum(c).over(upto))
         out = out.withColumn(f"{name}_total", F.col(f"_t{c}"))
-    helper = ["_slice", "_o_slice", "_rank0", *[f"_g_{i}" for i in range(len(groups))]]
+    out = out.withColumns({
+        name: F.when(F.col("_nth") == 1, F.col(f"_before._is{i}")).otherwise(F.lag(c).over(in_slice))
+        for i, (name, c) in enumerate(previous.items())})
+    helper = ["_slice", "_o_slice", "_rank0", "_nth", *(["_before"] if previous else []), *[f"_g_{i}" for i in range(len(groups))]]
     helper += [c for v in value_cols.values() for c in (v, f"_r0{v}", f"_t{v}")]
     return out.drop(*helper)
 

@@ -13,10 +13,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bobina.operators import order_reports, quote_reports, receipts as receipt_ops, sheets
+from bobina.operators import extract_quality as quality_ops
+from bobina.operators import order_reports, paid_prices, quote_reports, receipts as receipt_ops, sheets
+from bobina.operators import spend_bridge as bridge_ops
 from bobina.operators import quotes as quote_ops
 from bobina.operators.orders import PREPARED_COLUMNS
 from bobina.plans import orders as order_plans
+from bobina.plans import quotes as quote_plans
+from bobina.plans import receipts as receipt_plans
 from bobina.session import run_folder
 from bobina.sources.exports import export_csv, write_table
 from bobina.sources.tables import RECEIPTS_REQUIRED, RECEIPTS_SCHEMA, conform, read_table, table_path
@@ -140,3 +144,41 @@ def run_receipts_from_workbooks(spark: SparkSession, folder: str, out_dir: str |
 def receipts_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Run the receipt workbook job and return the cleaned receipts, as written."""
     return spark.read.parquet(run_receipts_from_workbooks(spark, folder)["clean"])
+
+
+def run_spend_bridge(spark: SparkSession, folder: str, out_dir: str | None = None) -> dict[str, str]:
+    """Explain each part's change in spend between years, and write each year's totals of the effects."""
+    out = _out(spark, "spend-bridge", out_dir)
+    lines = order_plans.prepared_lines(spark, folder, ("part_no", "order_year", "spend", "order_qty"))
+    paths = {"part_years": write_table(bridge_ops.part_years(lines), os.path.join(out, "part_years"))}
+    paths["bridge"] = write_table(bridge_ops.spend_bridge(spark.read.parquet(paths["part_years"])), os.path.join(out, "spend_bridge"))
+    paths["years"] = write_table(bridge_ops.year_effects(spark.read.parquet(paths["bridge"])), os.path.join(out, "year_effects"))
+    return paths
+
+
+def spend_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the spend bridge and return it per part and year, effects rounded to cents."""
+    bridge = spark.read.parquet(run_spend_bridge(spark, folder)["bridge"])
+    return bridge.withColumns({c: F.round(c, 2) for c in bridge_ops.EFFECTS})
+
+
+def run_extract_quality(spark: SparkSession, folder: str, out_dir: str | None = None) -> dict[str, str]:
+    """Set aside every unreadable cell of the order extracts and receipt books, and write their profile."""
+    out = _out(spark, "extract-quality", out_dir)
+    lines, receipts = order_plans.po_lines(spark, folder), receipt_plans.raw_receipts(spark, folder)
+    paths = {"quarantine": write_table(quality_ops.unreadable_cells(lines, receipts), os.path.join(out, "quarantine"))}
+    profile = quality_ops.extract_quality(lines, receipts, spark.read.parquet(paths["quarantine"]))
+    paths["profile"] = write_table(profile, os.path.join(out, "extract_quality"))
+    return paths
+
+
+def extract_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the quality job and return missing and unreadable cells per file and column."""
+    return spark.read.parquet(run_extract_quality(spark, folder)["profile"])
+
+
+def quoted_vs_paid(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cleaned receipt against the supplier's latest matching quote."""
+    timeline = paid_prices.quote_timeline(
+        quote_plans.deduped_offers(spark, folder), quote_plans.extract_assumptions(spark, folder))
+    return paid_prices.quoted_vs_paid(receipt_plans.clean(spark, folder), timeline)

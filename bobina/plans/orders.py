@@ -169,6 +169,11 @@ def abc_items(spark: SparkSession, folder: str) -> DataFrame:
     return reports.abc_items(prepared_lines(spark, folder, ITEM_ABC))
 
 
+def abc_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Both ABC tables as Brazilian report text, with shares in percent."""
+    return reports.abc_report(abc_suppliers(spark, folder), abc_items(spark, folder))
+
+
 def pareto_suppliers(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty largest suppliers with cumulative share in percent."""
     return reports.pareto_suppliers(prepared_lines(spark, folder, SUPPLIER_ABC))
@@ -239,6 +244,11 @@ def price_history(spark: SparkSession, folder: str) -> DataFrame:
     return prices.price_history(prepared_lines(spark, folder, PRICES))
 
 
+def price_history_by_supplier(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dated price with the change from the same supplier's previous price of the part."""
+    return prices.price_history_by_supplier(prepared_lines(spark, folder, PRICES))
+
+
 def part_price_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Per part: price statistics joined with its latest price change."""
     return prices.part_price_overview(prepared_lines(spark, folder, PRICES))

@@ -55,3 +55,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def temporary_table(spark: SparkSession, name: str) -> str:
+    """Path for an intermediate table in a new folder, which the session's JVM deletes when it ends.
+
+    The table can back lazily evaluated results for as long as the session lives.
+    """
+    folder = run_folder(spark, name)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return os.path.join(folder, "table")

@@ -1,12 +1,15 @@
-"""The deduplicated quotes table, maintained as quote workbooks arrive one by one.
-
-Every micro-batch holds the cells of the workbooks (sources) that landed; a workbook's cells land
-together in one delivery folder (one or more files). Each is analysed on its own (header detection through deduplication) and its offers are appended under the batch number,
-together with one version row per source (``has_header`` false records a skipped workbook). The
-current table is the offers of each source's latest version, so a re-sent workbook replaces its
-earlier version, and processing the same workbook again yields the same rows. Batch outputs are
-written to folders named by batch number, so a batch re-run after a failure overwrites only
-itself; the stream checkpoint makes a restarted job continue after the last committed batch.
+"""The deduplicated quotes table, maintained as quote workbooks arrive.
+
+A delivery is a folder in which the cells of one or more workbooks (sources) land, in one or several
+files. Its files may reach different micro-batches, so all cells are kept: each batch adds its own and
+analyses every workbook it touches again, from all cells of the workbook's newest delivery so far.
+Whatever way the files fall into batches, the table ends up the same.
+
+The offers are appended under the batch number, together with one version row per source
+(``has_header`` false records a skipped workbook). The current table is the offers of each source's
+latest version, so a workbook sent again in a new delivery replaces its earlier version. Batch outputs
+are written to folders named by batch number, so a batch re-run after a failure overwrites only itself;
+the stream checkpoint makes a restarted job continue after the last committed batch.
 """
 
 from __future__ import annotations
@@ -21,26 +24,33 @@ from bobina.session import run_folder
 from bobina.sources.tables import QUOTE_CELLS_SCHEMA, table_path
 
 
-def latest_delivery_cells(cells: DataFrame) -> DataFrame:
-    """Cells of the newest delivery of each source in a batch.
+BUCKETS = 64  # folders that the kept cells are divided into by source
+
 
-    A delivery is the folder a file landed in (a workbook's cells may span several files of one
-    delivery). Deliveries are ordered by their newest file time, then by path.
-    """
-    with_delivery = cells.withColumn("_delivery", F.regexp_replace(F.col("_file"), "/[^/]*$", ""))
-    deliveries = with_delivery.groupBy("source", "_delivery").agg(F.max("_file_time").alias("_time"))
-    latest = deliveries.groupBy("source").agg(F.max(F.struct("_time", "_delivery")).alias("v")).select(
-        "source", F.col("v._delivery").alias("_delivery"))
-    return with_delivery.join(latest, ["source", "_delivery"], "left_semi").drop("_delivery", "_file_time", "_file")
+def latest_delivery_cells(cells: DataFrame) -> DataFrame:
+    """Cells of the newest delivery of each source: the one whose first file is the latest (then by path)."""
+    deliveries = cells.groupBy("source", "delivery").agg(F.min("file_time").alias("began"))
+    latest = deliveries.groupBy("source").agg(F.max(F.struct("began", "delivery")).alias("v")).select("source", "v.delivery")
+    return cells.join(latest, ["source", "delivery"], "left_semi").select(*QUOTE_CELLS_SCHEMA.names)
 
 
 def upsert_batch(cells: DataFrame, batch_id: int, table_dir: str) -> None:
-    """Analyse the workbooks of one batch and record their offers and versions."""
-    cells = latest_delivery_cells(cells)
-    wb = QuoteWorkbooks(cells)
+    """Keep the cells of one batch, and record the offers and version of every workbook among them."""
+    if cells.isEmpty():
+        return
+    spark = cells.sparkSession
+    kept = os.path.join(table_dir, "cells")
+    bucket = F.pmod(F.xxhash64("source"), F.lit(BUCKETS)).cast("int")
+    here = f"{kept}/batch_id={batch_id}"
+    cells.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(here)
+    touched = spark.read.parquet(here).select("bucket", "source").distinct()
+    buckets = [row.bucket for row in touched.select("bucket").distinct().collect()]  # at most BUCKETS
+    workbooks = spark.read.parquet(kept).filter(F.col("bucket").isin(buckets) & (F.col("batch_id") <= batch_id)).join(
+        touched.select("source"), "source", "left_semi")
+    wb = QuoteWorkbooks(latest_delivery_cells(workbooks))
     offers = wb.deduped().select(*OFFER_COLUMNS)
     offers.write.mode("overwrite").parquet(os.path.join(table_dir, "offers", f"batch_id={batch_id}"))
-    versions = cells.select("source").distinct().join(wb.headers.select("source", "header_row"), "source", "left")
+    versions = touched.select("source").join(wb.headers.select("source", "header_row"), "source", "left")
     versions.select(
         "source", F.col("header_row").isNotNull().alias("has_header"),
     ).write.mode("overwrite").parquet(os.path.join(table_dir, "versions", f"batch_id={batch_id}"))
@@ -70,8 +80,8 @@ def run_quote_dedupe_incremental(spark: SparkSession, landing: str, table_dir: s
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     cells = reader.parquet(landing).select(
-        "*", F.col("_metadata.file_modification_time").alias("_file_time"),
-        F.col("_metadata.file_path").alias("_file"))
+        "*", F.col("_metadata.file_modification_time").alias("file_time"),
+        F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("delivery"))
     writer = (
         cells.writeStream.option("checkpointLocation", os.path.join(table_dir, "checkpoint"))
         .foreachBatch(lambda batch, batch_id: upsert_batch(batch, batch_id, table_dir))

@@ -77,3 +77,15 @@ def test_quote_workbooks_upsert(spark, data_root, scratch):
     quote_streams.run_quote_dedupe_incremental(spark, landing, table)
     assert rows(quote_streams.current_quotes(spark, table), OFFER_COLUMNS) == rows(
         QuoteWorkbooks(cells).deduped(), OFFER_COLUMNS)
+
+
+def test_quote_files_in_any_batches(spark, data_root, scratch):
+    cells = read_table(spark, os.path.join(data_root, "sf0.001"), "quote_cells")
+    expected = rows(QuoteWorkbooks(cells).deduped(), OFFER_COLUMNS)
+    landing = os.path.join(scratch, "landing")
+    land(cells.withColumn("value", F.lit("an older version")).coalesce(1), landing, "a")
+    land(cells.repartition(3, "row_idx"), landing, "b")  # every workbook is spread over all files
+    for per_batch in (1, 3, 100):
+        table = os.path.join(scratch, f"table-{per_batch}")
+        quote_streams.run_quote_dedupe_incremental(spark, landing, table, max_files_per_trigger=per_batch)
+        assert rows(quote_streams.current_quotes(spark, table), OFFER_COLUMNS) == expected
