@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bobina.session import run_folder
+from bobina.session import temporary_table
 from bobina.sources.tables import table_path
 
 
@@ -20,8 +20,8 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the session's shared folder and read it back.
 
     Later steps then start from the table: lost executors repeat only those, and costly or
-    position-dependent columns are computed once.
+    position-dependent columns are computed once. The session deletes the table when it ends.
     """
-    path = run_folder(df.sparkSession, name)
+    path = temporary_table(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
