@@ -208,12 +208,21 @@ def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(k, 1).to_pylist()[0]
 
 
-def remove_passages(docs: DataFrame) -> DataFrame:
+def whole_characters_gone(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """``gone``, with all bytes of every character that has lost one."""
+    begins = np.flatnonzero((data & 0xC0) != 0x80)
+    if not len(begins):
+        return gone
+    return np.repeat(np.logical_or.reduceat(gone, begins), np.diff(np.append(begins, len(data))))
+
+
+def remove_passages(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """Remove every byte that a ``WINDOW``-byte string covers which also starts in a document with a
     smaller doc_id.
 
-    Returns doc_id, text_hash (xxhash64 of the text as it was), n_bytes, kept (the other bytes, which may begin or end within a character) and
-    spans (start and end of every removed run). NULL is an empty text, rows without doc_id count
+    Returns doc_id, text_hash (xxhash64 of the text as it was), n_bytes, kept (the other bytes) and
+    spans (start and end of every removed run). A run may begin or end within a character; with
+    ``whole_characters`` the rest of such characters goes too, so ``kept`` is a text. NULL is an empty text, rows without doc_id count
     as the first, and rows with the same doc_id are no copies of each other.
     """
     blocks = text_blocks(docs)
@@ -321,6 +330,7 @@ def remove_passages(docs: DataFrame) -> DataFrame:
             cover = np.frombuffer(b"".join(row["spans"] or []), np.uint32).reshape(-1, 2)
             change = np.bincount(cover[:, 0], minlength=len(data) + 1) - np.bincount(cover[:, 1], minlength=len(data) + 1)
             gone = np.cumsum(change)[:-1] > 0
+            gone = whole_characters_gone(data, gone) if whole_characters else gone
             out = []
             for doc_id, text_hash, a, b in zip(row["doc_ids"], row["hashes"], offsets, offsets[1:]):
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], gone[a:b], [False]])))
