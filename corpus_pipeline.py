@@ -6,7 +6,7 @@ it. All but the last return the columns of their input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bobina.llm.corpus import read_documents, staged
@@ -18,12 +18,17 @@ from bobina.llm.passages import remove_passages
 from bobina.llm.tokens import default_tokenizer
 
 WITHOUT_ID = -(1 << 63)
-KEY = ["document_key", "document_hash"]
+KEY = ["key_id", "key_hash"]
 
 
-def keyed(df: DataFrame, text_hash) -> DataFrame:
-    """Add the columns that tell documents apart: doc_id, and a hash of the text for repeated ids."""
-    return df.withColumns({KEY[0]: F.coalesce(F.col("doc_id").cast("long"), F.lit(WITHOUT_ID)), KEY[1]: text_hash})
+def key(text_hash: Column) -> list[Column]:
+    """What tells documents apart: doc_id, and a hash of the text for repeated ids."""
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(WITHOUT_ID)).alias(KEY[0]), text_hash.alias(KEY[1])]
+
+
+def whole_rows(docs: DataFrame, text_hash: Column) -> DataFrame:
+    """Every row as one ``document``, so that no column's name can clash, beside its key."""
+    return docs.select(F.struct(*docs.columns).alias("document"), *key(text_hash))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,29 +40,27 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest doc_id of every near-duplicate group."""
-    groups = keyed(near_duplicates(docs), F.col("text_hash"))
-    first = groups.groupBy("class_key").agg(F.min(F.struct(F.col("doc_id").isNull(), *KEY)).alias("first"))
-    rows = keyed(docs, F.xxhash64(F.coalesce("text", F.lit(""))))
-    return rows.join(first.select(*[F.col(f"first.{c}") for c in KEY]), KEY).dropDuplicates(KEY).select(*docs.columns)
+    groups = near_duplicates(docs).select("class_key", F.col("doc_id").isNull().alias("without_id"), *key(F.col("text_hash")))
+    first = groups.groupBy("class_key").agg(F.min(F.struct("without_id", *KEY)).alias("first")).select("first.*").drop("without_id")
+    rows = whole_rows(docs, F.xxhash64(F.coalesce("text", F.lit(""))))
+    return rows.join(first, KEY).dropDuplicates(KEY).select("document.*")
 
 
 def without_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove passages that an earlier document has, and documents of which nothing is left."""
-    left = keyed(remove_passages(docs).where("length(kept) > 0 or size(spans) = 0"), F.col("text_hash"))
-    # A passage can begin or end within a character, whose other bytes go too.
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    left = left.select(*KEY, F.when(F.size("spans") > 0, text).otherwise(F.col("kept").cast("string")).alias("kept")).dropDuplicates(KEY)
+    left = remove_passages(docs, whole_characters=True).where("length(kept) > 0 or size(spans) = 0")
+    left = left.select(F.col("kept").cast("string").alias("kept"), *key(F.col("text_hash"))).dropDuplicates(KEY)
     new = {"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
-    rows = keyed(docs, F.xxhash64("text")).drop("text").join(left, KEY)
-    return rows.select(*[new[c].alias(c) if c in new else F.col(c) for c in docs.columns])
+    rows = whole_rows(docs, F.xxhash64("text")).join(left, KEY)
+    return rows.select(*[(new[c] if c in new else F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or drop whole documents so that the sources reach their shares of the mix."""
-    taken = keyed(taken_words(docs), F.col("text_hash")).groupBy(*KEY).agg(
-        F.round(F.sum("taken") / F.sum("size")).cast("int").alias("document_copies"))
-    rows = keyed(docs, F.xxhash64("text")).join(taken.where("document_copies > 0"), KEY)
-    return rows.withColumn("document_copy", F.explode(F.sequence(F.lit(1), "document_copies"))).select(*docs.columns)
+    taken = taken_words(docs).select("taken", "size", *key(F.col("text_hash"))).groupBy(*KEY).agg(
+        F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies"))
+    rows = whole_rows(docs, F.xxhash64("text")).join(taken.where("copies > 0"), KEY)
+    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
