@@ -133,7 +133,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learns, max_words: int =
     """Score every whole text: doc_id, learns, score (0 to 1) and predicted (1 from 0.5 on).
 
     ``learns`` is a condition on ``docs`` for the rows whose labels are used. NULL and empty texts
-    get the score of a text whose words say nothing; without labels of both kinds all scores are 0.
+    get the score of a text whose words say nothing. With labels of one kind only, all texts get that
+    kind; without any, none is toxic.
     Up to ``max_words`` words of the model are held in memory, the others are joined.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(learns, F.lit(False)).alias("learns"), "text")
@@ -145,7 +146,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learns, max_words: int =
     step = F.round(F.col("ratio") * STEPS).cast("long")
     points = labelled(scored, labels, "toxic").groupBy(step.alias("step"), "label").count().toPandas()
     if points["label"].nunique() < 2:
-        slope, intercept = 0.0, -30.0
+        slope, intercept = 0.0, 5.0 if (points["label"] == 1).any() else -5.0
     else:
         slope, intercept = fit_logistic(*(points[c].to_numpy(float) / d for c, d in (("step", STEPS), ("label", 1), ("count", 1))))
     score = 1 / (1 + F.exp(-(F.col("ratio") * slope + intercept)))

@@ -62,6 +62,9 @@ def test_every_odd_row_is_scored(spark, odd, no_labels, score):
         rows = score(odd, truth, F.lit(True)).collect()
         assert len(rows) == len(ODD) and all(0 <= r.score <= 1 and r.predicted == int(r.score >= 0.5) for r in rows)
     assert score(odd.limit(0), labels, F.lit(True)).count() == 0
+    for kind in (0, 1):
+        same = spark.createDataFrame([(5, kind, kind), (6, kind, kind)], labels.schema)
+        assert {r.predicted for r in score(odd, same, F.lit(True)).collect()} == {kind}
 
 
 def test_toxic_words_of_two_documents_count(spark):
