@@ -117,18 +117,16 @@ def monthly_volume(clean: DataFrame) -> DataFrame:
 def monthly_volume_grid(clean: DataFrame) -> DataFrame:
     """Twelve months for every year present; missing months have 0 tons and NULL cost per kg.
 
-    The grid is generated from the distinct years (``explode(sequence(1, 12))``) and left-joined to
-    the monthly totals, both keyed by (year, month).
+    Each year's totals, twelve at most, are gathered in a map by month, so receipts are read once.
     """
-    monthly = monthly_volume(clean)
+    totals = F.struct("month", F.struct("quantity_ton", "eur_per_kg"))
+    years = monthly_volume(clean).groupBy("year").agg(F.map_from_entries(F.collect_list(totals)).alias("totals"))
     labels = F.array(*[F.lit(m) for m in MONTH_LABELS])
-    grid = (
-        monthly.select("year").distinct()
-        .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
-    )
-    return grid.join(monthly, on=["year", "month"], how="left").select(
+    grid = years.select("year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"), "totals")
+    month = F.try_element_at("totals", F.col("month"))
+    return grid.select(
         "year", "month", F.element_at(labels, F.col("month")).alias("label"),
-        F.coalesce(F.col("quantity_ton"), F.lit(0.0)).alias("quantity_ton"), "eur_per_kg",
+        F.coalesce(month["quantity_ton"], F.lit(0.0)).alias("quantity_ton"), month["eur_per_kg"].alias("eur_per_kg"),
     )
 
 

@@ -88,7 +88,7 @@ def _sheet_paths(z: zipfile.ZipFile) -> dict[str, str]:
 
 
 def _serial_text(number: float) -> str:
-    return (EXCEL_EPOCH + dt.timedelta(days=number)).isoformat(timespec="seconds")
+    return (EXCEL_EPOCH + dt.timedelta(seconds=round(number * 86400))).isoformat(timespec="seconds")
 
 
 def decode_workbook(source: str, content: bytes, sheets: Sequence[str] | None = None) -> list[tuple]:
@@ -141,8 +141,15 @@ def _ship_to_workers() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _file_name(path: str) -> str:
-    return path.rstrip("/").rsplit("/", 1)[-1]
+def _root(spark: SparkSession, folder: str) -> str:
+    """``folder`` as Spark writes it in the paths of the files below it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
+def _below(path: str, root: str) -> str:
+    """The path of a file below ``root``; its name if ``root`` is the file itself."""
+    return path.removeprefix(root).lstrip("/") or path.rsplit("/", 1)[-1]
 
 
 def _binary_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,15 +161,15 @@ def _binary_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_workbooks(spark: SparkSession, folder: str, sheets: Sequence[str] | None = None) -> DataFrame:
     """One row per non-empty cell of the named sheets (all sheets when None) of every workbook
-    under ``folder``; ``source`` is the file name."""
+    under ``folder``; ``source`` is the file's path below it."""
     wanted = list(sheets) if sheets is not None else None
+    root = _root(spark, folder)
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for path, content in zip(batch["path"], batch["content"]):
-                out.extend(decode_workbook(_file_name(path), bytes(content), wanted))
-            yield pd.DataFrame(out, columns=["source", "sheet", "row_idx", "col_idx", "kind", "value"])
+                cells = decode_workbook(_below(path, root), bytes(content), wanted)
+                yield pd.DataFrame(cells, columns=["source", "sheet", "row_idx", "col_idx", "kind", "value"])
 
     _ship_to_workers()
     files = _binary_files(spark, folder).select("path", "content")
@@ -171,11 +178,12 @@ def scan_workbooks(spark: SparkSession, folder: str, sheets: Sequence[str] | Non
 
 def workbook_properties(spark: SparkSession, folder: str) -> DataFrame:
     """Per workbook file: the document's modified time, the file time and the size."""
+    root = _root(spark, folder)
 
     def props(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({
-                "source": [_file_name(p) for p in batch["path"]],
+                "source": [_below(p, root) for p in batch["path"]],
                 "doc_modified": [document_modified(bytes(c)) for c in batch["content"]],
                 "file_mtime": pd.to_datetime(batch["modificationTime"]).dt.tz_localize(None),
                 "size_bytes": batch["length"],

@@ -58,6 +58,10 @@ def test_no_python_in_quote_and_receipt_paths(spark, folder, capsys):
         assert not any(node in text for node in PYTHON_NODES)
 
 
+def test_monthly_grid_reads_receipts_once(spark, folder, capsys):
+    assert len(re.findall(r"\(\d+\) Scan parquet", plan(receipts.monthly_volume_grid(spark, folder), capsys))) == 1
+
+
 @pytest.mark.parametrize("query, scans", [(quotes.quote_summary, 2), (quotes.promote_headers, 2), (quotes.quote_audit, 3)])
 def test_quote_reports_scan_the_cells_seldom(spark, folder, capsys, query, scans):
     assert len(re.findall(r"\(\d+\) Scan parquet", plan(query(spark, folder), capsys))) <= scans

@@ -10,7 +10,9 @@ import pytest
 
 from bobina.sources.exports import BOM, export_csv, read_csv_export
 from bobina.sources.tables import MissingColumnsError, PO_LINES_SCHEMA, conform
-from bobina.sources.workbooks import decode_workbook, scan_workbooks, workbook_freshness, workbook_properties
+from bobina.sources.workbooks import (
+    EXCEL_EPOCH, _serial_text, decode_workbook, scan_workbooks, workbook_freshness, workbook_properties,
+)
 
 
 def test_csv_export_has_bom_and_round_trips(spark, scratch):
@@ -71,12 +73,21 @@ def test_decode_workbook_cells():
 
 
 def test_scan_folder(spark, scratch):
-    for name in ("a.xlsx", "b.xlsm", "ignored.txt"):
+    os.makedirs(os.path.join(scratch, "2024 old"))
+    for name in ("a.xlsx", "b.xlsm", "2024 old/a.xlsx", "ignored.txt"):
         with open(os.path.join(scratch, name), "wb") as f:
             f.write(tiny_workbook())
     got = scan_workbooks(spark, scratch)
-    assert sorted(r.source for r in got.select("source").distinct().collect()) == ["a.xlsx", "b.xlsm"]
-    assert got.count() == 2 * 8
+    assert sorted(r.source for r in got.select("source").distinct().collect()) == ["2024 old/a.xlsx", "a.xlsx", "b.xlsm"]
+    assert got.count() == 3 * 8
+    assert {r.source for r in scan_workbooks(spark, os.path.join(scratch, "a.xlsx")).collect()} == {"a.xlsx"}
+
+
+def test_times_are_rounded_to_seconds():
+    start = dt.datetime(2024, 1, 1)
+    for second in range(0, 86400, 977):
+        moment = start + dt.timedelta(seconds=second)
+        assert _serial_text((moment - EXCEL_EPOCH) / dt.timedelta(days=1)) == moment.isoformat()
 
 
 def test_freshness_prefers_document_date(spark):
