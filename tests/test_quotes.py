@@ -105,3 +105,16 @@ def test_assumptions(spark):
     rows = cells_df(spark, "a.xlsx", grid, sheet=ops.ASSUMPTIONS_SHEET)
     got = ops.extract_assumptions(rows).first()
     assert (got.freight_eu, got.freight_cn, got.usd_brl) == (0.4893, 0.507, None)
+
+
+def test_facets_offer_what_earlier_selections_leave(spark):
+    offers = spark.createDataFrame([
+        ("offset", 1250.5, "b", "EUR", 20.0), ("offset", 1250.0, "B", "USD", None), ("offset", 90.0, "b", "EUR", 3.0),
+        ("couche", 70.0, "c", "BRL", 5.0), (None, 60.0, "d", "BRL", 6.0),
+    ], "paper_type string, gsm double, supplier string, currency string, lot_ton double")
+    got = {(r.facet, r.position): r.display for r in reports.quote_facets(offers, {"paper_type": ["offset"]}).collect()}
+    assert got == {
+        ("paper_type", 1): "couche", ("paper_type", 2): "offset", ("gsm", 1): "90", ("gsm", 2): "1.250",
+        ("supplier", 1): "B", ("supplier", 2): "b", ("currency", 1): "EUR", ("currency", 2): "USD",
+        ("lot_ton", 1): "3", ("lot_ton", 2): "20",
+    }
