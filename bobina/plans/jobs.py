@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bobina.operators import extract_quality as quality_ops
-from bobina.operators import order_reports, paid_prices, quote_reports, receipts as receipt_ops, sheets
+from bobina.operators import order_reports, paid_prices, paper_market, quote_reports, receipts as receipt_ops, sheets, suppliers
 from bobina.operators import spend_bridge as bridge_ops
 from bobina.operators import quotes as quote_ops
 from bobina.operators.orders import PREPARED_COLUMNS
@@ -23,7 +23,8 @@ from bobina.plans import quotes as quote_plans
 from bobina.plans import receipts as receipt_plans
 from bobina.session import run_folder
 from bobina.sources.exports import export_csv, write_table
-from bobina.sources.tables import RECEIPTS_REQUIRED, RECEIPTS_SCHEMA, conform, read_table, table_path
+from bobina.sources.tables import RECEIPTS_REQUIRED, RECEIPTS_SCHEMA, conform, read_table, spread, table_path
+from bobina.sources.workbooks import decode_files
 
 
 def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
@@ -182,3 +183,67 @@ def quoted_vs_paid(spark: SparkSession, folder: str) -> DataFrame:
     timeline = paid_prices.quote_timeline(
         quote_plans.deduped_offers(spark, folder), quote_plans.extract_assumptions(spark, folder))
     return paid_prices.quoted_vs_paid(receipt_plans.clean(spark, folder), timeline)
+
+
+def run_paper_volume_forecast(spark: SparkSession, folder: str, out_dir: str | None = None) -> dict[str, str]:
+    """Write the kilograms received per material group and month, and their forecast with its test."""
+    out = _out(spark, "volume-forecast", out_dir)
+    paths = {"volumes": write_table(paper_market.group_volumes(receipt_plans.clean(spark, folder)), os.path.join(out, "group_volumes"))}
+    forecast = paper_market.volume_forecast(spark.read.parquet(paths["volumes"]))
+    paths["forecast"] = write_table(forecast, os.path.join(out, "volume_forecast"))
+    return paths
+
+
+def paper_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the forecast of paper volumes and return it per material group and month."""
+    return spark.read.parquet(run_paper_volume_forecast(spark, folder)["forecast"])
+
+
+def run_supplier_master(spark: SparkSession, folder: str, out_dir: str | None = None) -> dict[str, str]:
+    """Link the supplier names and codes of orders, receipts and quotes; write every label's figures, the
+    map from names and codes to suppliers, and the supplier list."""
+    out = _out(spark, "suppliers", out_dir)
+    labels = suppliers.supplier_labels(
+        order_plans.po_lines(spark, folder), receipt_plans.raw_receipts(spark, folder), quote_plans.workbooks(spark, folder).clean())
+    paths = {"labels": write_table(labels, os.path.join(out, "labels"))}
+    labels = spark.read.parquet(paths["labels"])
+    paths["map"] = write_table(suppliers.supplier_map(labels), os.path.join(out, "supplier_map"))
+    master = suppliers.supplier_master(labels, spark.read.parquet(paths["map"]))
+    paths["suppliers"] = write_table(master, os.path.join(out, "suppliers"))
+    return paths
+
+
+def supplier_master(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the linking of suppliers and return the supplier list."""
+    return spark.read.parquet(run_supplier_master(spark, folder)["suppliers"])
+
+
+def run_quotes_from_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> dict[str, str]:
+    """Decode price-quote workbook files and write their cells, assumptions and typed offers, the files
+    that can't be read, and the workbooks without a header row. Of several files with one path the
+    newest counts."""
+    out = _out(spark, "quote-files", out_dir)
+    files = spark.read.parquet(table_path(folder, "workbook_files"))
+    newest = files.groupBy("path").agg(F.max(F.struct("file_mtime", "file_id")).alias("newest")).select("newest.file_id")
+    files = files.join(newest, "file_id", "left_semi")
+    sheets_read = (quote_ops.QUOTE_SHEET, quote_ops.ASSUMPTIONS_SHEET)
+    decoded = spark.read.parquet(write_table(decode_files(spread(files), sheets_read), os.path.join(out, "decoded")))
+    paths = {"cells": write_table(decoded.where("sheet is not null").drop("doc_modified", "problem"), os.path.join(out, "quote_cells"))}
+    documents = decoded.where("sheet is null").select("source", "doc_modified", "problem")
+    paths["unreadable"] = write_table(documents.where("problem is not null").drop("doc_modified"), os.path.join(out, "unreadable_files"))
+    cells = spark.read.parquet(paths["cells"])
+    paths["headers"] = write_table(quote_ops.workbook_layouts(cells), os.path.join(out, "header_rows"))
+    wb = quote_ops.QuoteWorkbooks(cells, layouts=spark.read.parquet(paths["headers"]))
+    paths["missing_headers"] = write_table(
+        wb.headers.filter(F.col("header_row").isNull()), os.path.join(out, "workbooks_without_header"))
+    paths["assumptions"] = write_table(quote_ops.extract_assumptions(cells), os.path.join(out, "assumptions"))
+    updated = documents.join(files.select(F.col("path").alias("source"), "file_mtime"), "source").select(
+        "source", F.coalesce("doc_modified", F.col("file_mtime").cast("timestamp_ntz")).alias("last_update"))
+    offers = wb.clean().select(*quote_ops.OFFER_COLUMNS).join(updated, "source")
+    paths["offers"] = write_table(offers, os.path.join(out, "offers"))
+    return paths
+
+
+def quotes_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode the quote workbook files and return their typed offers, as written."""
+    return spark.read.parquet(run_quotes_from_files(spark, folder)["offers"])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bobina.functions.formats import month_label
+from bobina.operators import paper_market
 from bobina.operators import receipts as ops
 from bobina.operators.facets import facet_values, filter_facets
 from bobina.sources.tables import read_table
@@ -111,3 +112,8 @@ def format_supplier_ranking(spark: SparkSession, folder: str) -> DataFrame:
 def receipt_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned receipts in report order with their rank."""
     return ops.receipt_detail(clean(spark, folder))
+
+
+def paper_price_inflation(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly change of paper prices per material group and month."""
+    return paper_market.price_inflation(clean(spark, folder))
