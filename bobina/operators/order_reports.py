@@ -190,14 +190,14 @@ def follow_up_list(prepared: DataFrame) -> DataFrame:
     return r.select(*FOLLOW_UP_COLUMNS, "rank")
 
 
-def _abc(prepared: DataFrame, keys: Sequence[str], extra: Mapping[str, Column] | None = None) -> DataFrame:
+def _abc(prepared: DataFrame, keys: Sequence[str], extra: Mapping[str, Column] | None = None, first: int | None = None) -> DataFrame:
     totals = prepared.groupBy(*keys).agg(
         exact_sum(F.col("spend")).alias("spend_exact"),
         F.count_distinct("order_no").alias("orders"),
         F.count(F.lit(1)).alias("lines"),
         *[expr.alias(name) for name, expr in (extra or {}).items()],
     )
-    return abc_classes(totals, [F.col(k).asc() for k in keys]).withColumn(
+    return abc_classes(totals, [F.col(k).asc() for k in keys], first=first).withColumn(
         "spend", F.col("spend_exact").cast("double"))
 
 
@@ -229,13 +229,13 @@ def abc_report(suppliers: DataFrame, items: DataFrame) -> DataFrame:
 
 def pareto_suppliers(prepared: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` largest suppliers with cumulative share of the total spend in percent."""
-    return abc_suppliers(prepared).filter(F.col("rank") <= n).select(
+    return _abc(prepared, ["supplier_name"], first=n).select(
         "supplier_name", "spend", (F.col("cum_share") * 100).alias("cum_pct"), "abc", "rank")
 
 
 def pareto_items(prepared: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` largest items with cumulative share of the total spend in percent."""
-    return abc_items(prepared).filter(F.col("rank") <= n).select(
+    return _abc(prepared, ["part_no", "part_name"], first=n).select(
         "part_no", "part_name", "spend", (F.col("cum_share") * 100).alias("cum_pct"), "abc", "rank")
 
 

@@ -145,21 +145,26 @@ def top_n(
 
 
 def abc_classes(
-    totals: DataFrame, key_order: Sequence[Column], a_limit: int = 80, b_limit: int = 95,
+    totals: DataFrame, key_order: Sequence[Column], a_limit: int = 80, b_limit: int = 95, first: int | None = None,
 ) -> DataFrame:
     """ABC classes of keys with a ``spend_exact`` column (see :func:`exact_sum`).
 
     Adds ``rank`` by spend descending (ties by ``key_order``), ``share``, ``cum_share`` and
     ``abc``: 'A' while the running spend including the row is at most ``a_limit`` percent of the
     total, 'B' up to ``b_limit`` percent, else 'C'. Comparisons use exact sums. A total of zero or
-    less makes all shares 0 and all classes 'A'.
+    less makes all shares 0 and all classes 'A'. With ``first``, only that many keys are ranked and
+    returned.
     """
     spend = F.col("spend_exact")
-    r = ranked(
-        totals,
-        order=[spend.desc(), *key_order],
-        running={"cum_held": F.coalesce(exact(spend), F.lit(0).cast(EXACT)), "cum_rest": F.coalesce(beyond(spend), F.lit(0.0))},
-    )
+    order = [spend.desc(), *key_order]
+    running = {"cum_held": F.coalesce(exact(spend), F.lit(0).cast(EXACT)), "cum_rest": F.coalesce(beyond(spend), F.lit(0.0))}
+    if first is None:
+        r = ranked(totals, order=order, running=running)
+    else:
+        whole = totals.agg(F.struct(*[F.sum(value).alias(name) for name, value in running.items()])).scalar()
+        upto = Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # over ``first`` rows
+        r = top_n(totals, first, order).withColumns({name: F.sum(value).over(upto) for name, value in running.items()})
+        r = r.withColumn("_whole", whole).withColumns({"rank": F.col("rank").cast("long"), **{f"{c}_total": F.col(f"_whole.{c}") for c in running}})
     total = F.col("cum_held_total").cast("double") + F.col("cum_rest_total")
     positive = total > 0
 
