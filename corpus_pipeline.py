@@ -58,7 +58,7 @@ def without_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or drop whole documents so that the sources reach their shares of the mix."""
     taken = taken_words(docs).select("taken", "size", *key(F.col("text_hash"))).groupBy(*KEY).agg(
-        F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies"))
+        F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("copies"))
     rows = whole_rows(docs, F.xxhash64("text")).join(taken.where("copies > 0"), KEY)
     return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 

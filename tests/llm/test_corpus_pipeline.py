@@ -32,6 +32,15 @@ def test_stages_take_effect(spark):
     assert stages["packing"](spark, mixed, "").count() >= mixed.count()
 
 
+def test_mixing_leaves_out_texts_of_blanks_alone(spark):
+    """Such texts are what removed passages can leave; they have no word that the mix could take."""
+    texts = [" ", "\n\n", *[" ".join(f"word{k}x{i}" for i in range(80)) for k in range(12)]]
+    docs = spark.createDataFrame([(k, text, "en", f"s{k % 2}", len(text)) for k, text in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    mixed = {r.doc_id for r in dict(STAGES)["mixing"](spark, docs, "").collect()}
+    assert mixed and mixed <= set(range(2, len(texts)))
+
+
 def test_whole_pipeline(spark, data_root):
     packed = run(spark, os.path.join(data_root, "sf0.001"))
     assert packed.count() > 100 and packed.agg({"length": "max"}).first()[0] <= 2048
