@@ -11,9 +11,9 @@ diagonal, is at most a fifth of the longer text.
 Equal texts are one node from the start. In each bucket of an equal sketch, every text is first
 compared with the bucket's pivot only, so large groups cost a comparison for each text and sketch.
 Texts that share a bucket but are in different groups afterwards are then compared with each other.
-Where very many groups meet, as around a passage that unrelated texts have in common, the texts are dealt
-anew: by a sample of their runs, without the runs at which as many groups meet. So the comparisons grow
-with the texts, not with the square of those that share a passage.
+Where very many groups meet, as around a passage that unrelated texts have in common, the bucket is cut
+into parts. Each two parts are compared in one task, which puts out only links between groups that it
+has not connected yet. So no list of pairs arises, and every pair of the bucket is still decided.
 Pairs are not compared if their lengths or an odd sketch of their words rule them out. The sketches
 estimate how many words only one text has; the limit lies 4 standard deviations beyond what similar
 texts have.
@@ -22,6 +22,8 @@ texts have.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from types import ModuleType
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +32,16 @@ from pyspark.sql import functions as F
 
 from bobina.llm.corpus import read_documents, staged
 from bobina.llm.words import Words, binaries, mix, shingles, slices, words_of
+from bobina.operators.joins import join_small
 
 # Words in a run, runs that a sketch keeps, and sketches: for all texts, and more for short ones.
 RUNS, SHORT_RUNS = (3, 2, 48), (1, 3, 24)
 SHORT_WORDS = 50
-# In a crowded bucket a text meets more texts of other groups than this, on average. Its texts are dealt
-# anew by those of their runs with the smallest hashes: runs of four words, and of two in short texts.
+# In a crowded bucket a text meets more texts of other groups than this, on average. Its parts have some
+# ``PART_WORDS`` words, where a text counts as ``TEXT_WORDS`` more than it has.
 CROWD = 32
-SAMPLE_RUNS, SAMPLED = (4, 2), 128
+PART_WORDS, TEXT_WORDS = 1 << 17, 256
+ALIGNED = 1 << 10
 PLACE_BITS = 20
 LAST = np.uint64((1 << 64) - 1)
 CELLS = 1 << 15
@@ -92,17 +96,22 @@ def by_sample(rows: DataFrame) -> DataFrame:
         *[c for c in rows.columns if c not in ("halved", "signature")], "version.*")
 
 
+def most_flips(shorter: Any, longer: Any, halved: Any, similarity: float, use: ModuleType) -> Any:
+    """In how many bits the signatures of similar texts differ at most, for columns or numpy arrays;
+    ``use`` is the module with their functions."""
+    # Words in one text only, at most; then how many bits they flip, and the variance of that.
+    kept = 0.5 ** halved
+    own = (shorter - longer + 2 * use.floor((1 - similarity) * longer + 1e-9)) * kept
+    fade = use.exp(own * (-2 / SIGNATURE_BITS))
+    variance = SIGNATURE_BITS / 4 * (1 - fade * fade) - own * kept * fade * fade
+    return SIGNATURE_BITS / 2 * (1 - fade) + 4 * use.sqrt((variance + use.abs(variance)) / 2) + 1e-6
+
+
 def may_be_similar(similarity: float) -> Column:
     """Whether the lengths and signatures of a pair (``_a``, ``_b``) allow the similarity."""
     shorter, longer = F.least("n_words_a", "n_words_b"), F.greatest("n_words_a", "n_words_b")
     differ = sum(F.bit_count(F.col("signature_a")[k].bitwiseXOR(F.col("signature_b")[k])) for k in range(SIGNATURE_BITS // 64))
-    # Words in one text only, at most; then how many bits they flip, and the variance of that.
-    kept = F.pow(F.lit(0.5), F.col("halved"))
-    own = (shorter - longer + 2 * F.floor((1 - similarity) * longer + 1e-9)) * kept
-    fade = F.exp(own * (-2 / SIGNATURE_BITS))
-    variance = SIGNATURE_BITS / 4 * (1 - fade * fade) - own * kept * fade * fade
-    most = SIGNATURE_BITS / 2 * (1 - fade) + 4 * F.sqrt(F.greatest(variance, F.lit(0.0))) + 1e-6
-    return (shorter >= similarity * longer) & (differ <= most)
+    return (shorter >= similarity * longer) & (differ <= most_flips(shorter, longer, F.col("halved"), similarity, F))
 
 
 def likely(pairs: DataFrame, traits: DataFrame, similarity: float) -> DataFrame:
@@ -242,65 +251,92 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return labels.select("node").join(part, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
 
 
-def verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) of text hashes whose texts' edit similarity in words is high enough."""
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def word_lists(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The words (node, words) of the texts with these hashes, as 32-bit integers."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 found = words_of(part.column("text"))
                 yield pa.record_batch([part.column("node"), binaries(found.hashes.astype(np.uint32), found.first)], ["node", "words"])
 
+    texts = docs.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("node"), "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(FIRST_ID)).alias("id"))
+    # Of equal texts, the one with the smallest doc_id is read.
+    first = staged(texts.groupBy("node").agg(F.min("id").alias("id")).join(nodes, "node", "left_semi"), "first-texts")
+    kept = join_small(texts, first, ["node", "id"], "inner").select("node", "text")
+    return staged(kept.mapInArrow(run, "node long, words binary").dropDuplicates(["node"]), "words")
+
+
+def near(a: list[np.ndarray], b: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Whether the edit similarity of each pair of word sequences is high enough."""
+    longer = np.array([max(len(x), len(y)) for x, y in zip(a, b)])
+    return within(a, b, np.floor((1 - similarity) * longer + 1e-9).astype(int))
+
+
+def verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) of text hashes whose texts' edit similarity in words is high enough."""
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "words_a"):
                 a, b = ([np.frombuffer(x, np.uint32) for x in part.column(c).to_pylist()] for c in ("words_a", "words_b"))
-                longer = np.array([max(len(x), len(y)) for x, y in zip(a, b)])
-                limit = np.floor((1 - similarity) * longer + 1e-9).astype(int)
-                yield pa.record_batch([part.column("a"), part.column("b")], ["a", "b"]).filter(pa.array(within(a, b, limit)))
+                yield pa.record_batch([part.column("a"), part.column("b")], ["a", "b"]).filter(pa.array(near(a, b, similarity)))
 
     pairs = staged(pairs, "candidates")
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = docs.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("node"), "text", F.col("doc_id").cast("long").alias("id"))
-    one = texts.groupBy("node").agg(F.min(F.coalesce("id", F.lit(FIRST_ID))).alias("id"))
-    kept = texts.join(asked.join(one, "node").withColumnRenamed("id", "first"), "node").where(
-        F.coalesce("id", F.lit(FIRST_ID)) == F.col("first"))
-    table = staged(kept.select("node", "text").mapInArrow(words, "node long, words binary").dropDuplicates(["node"]), "words")
+    table = word_lists(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     side = lambda name: table.select(F.col("node").alias(name), F.col("words").alias(f"words_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(align, "a long, b long")
 
 
-def shared_buckets(members: DataFrame, name: str) -> DataFrame:
+def shared_buckets(members: DataFrame) -> DataFrame:
     """The members of the buckets (``key``) in which several groups (``label``) meet, and whether these
     are ``crowded``."""
     several = members.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y").select("key")
-    met = staged(members.join(several, "key"), name)
+    met = staged(members.join(several, "key"), "shared-buckets")
     sizes = met.groupBy("key", "label").agg(F.count("*").cast("double").alias("n")).groupBy("key").agg(
         F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
     meetings = F.col("n") * F.col("n") - F.col("within")
     return met.join(sizes.select("key", (meetings > CROWD * F.col("n")).alias("crowded")), "key")
 
 
-def run_samples(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The sampled runs (node, key) of the texts in ``nodes``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                words = words_of(part.column("text"))
-                length = np.diff(words.first)
-                for size in SAMPLE_RUNS:
-                    values, first = shingles(words, size)
-                    doc = np.repeat(np.arange(len(length)), np.diff(first))
-                    if size != SAMPLE_RUNS[0]:
-                        values, doc = values[length[doc] <= SHORT_WORDS], doc[length[doc] <= SHORT_WORDS]
-                    order = np.lexsort((values, doc))
-                    values, doc = values[order], doc[order]
-                    new = np.append(True, (values[1:] != values[:-1]) | (doc[1:] != doc[:-1]))[:len(doc)]
-                    values, doc = values[new], doc[new]
-                    low = np.arange(len(doc)) - np.searchsorted(doc, doc) < SAMPLED
-                    yield pa.record_batch([part.column("node").take(pa.array(doc[low])), pa.array(values[low].view(np.int64))], ["node", "key"])
-
-    texts = docs.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("node"), "text")
-    return texts.join(nodes.select("node"), "node", "left_semi").mapInArrow(run, "node long, key long").distinct()
+def links_in_parts(group: pa.Table, similarity: float) -> pa.Table:
+    """Links (a, b) that connect all groups with similar texts in two parts of a crowded bucket."""
+    group = group.sort_by("n_words")
+    key, halved, one_part = group["key"][0].as_py(), group["halved"][0].as_py(), group["x"][0] == group["y"][0]
+    node, label, part, size, second = (group[c].to_numpy().copy() for c in ("node", "label", "part", "n_words", "second"))
+    signature = group["signature"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(node), -1)
+    words = [np.frombuffer(x, np.uint32) for x in group["words"].to_pylist()]
+    buckets = [set(x) for x in group["buckets"].to_pylist()]
+    links, waiting, longest = [], [], np.searchsorted(size, size / similarity + 1e-6, "right")
+    for k in range(len(node)):
+        other = np.arange(k + 1, longest[k])
+        other = other[(label[other] != label[k]) & (one_part | (part[other] != part[k])) & ~(second[other] & second[k])]
+        differ = np.bitwise_count(signature[other] ^ signature[k]).sum(1, dtype=int)
+        other = other[differ <= most_flips(size[k], size[other], halved, similarity, np)]
+        # Texts that meet in several crowded buckets are compared in the first of them.
+        waiting += [(k, o) for o in other.tolist() if min(buckets[k] & buckets[o]) == key]
+        if len(waiting) < ALIGNED and k < len(node) - 1:
+            continue
+        for at in range(0, len(waiting), ALIGNED):
+            pairs = [(a, b) for a, b in waiting[at:at + ALIGNED] if label[a] != label[b]]
+            similar = near([words[a] for a, _ in pairs], [words[b] for _, b in pairs], similarity)
+            for (a, b), linked in zip(pairs, similar):
+                if linked and label[a] != label[b]:
+                    links.append((a, b))
+                    label[label == label[b]] = label[a]
+        waiting = []
+    found = np.array(links, int).reshape(-1, 2)
+    return pa.table({"a": node[found[:, 0]], "b": node[found[:, 1]]})
+
+
+def crowd_links(crowd: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that connect all groups with similar texts in the same crowded bucket."""
+    own = crowd.groupBy("node").agg(F.collect_set("key").alias("buckets"))
+    texts = own.join(word_lists(docs, own.select("node")), "node")
+    parts = crowd.groupBy("key").agg(F.ceil(F.sum(F.col("n_words") + TEXT_WORDS) / PART_WORDS).alias("parts"))
+    rows = by_sample(crowd).join(parts, "key").withColumn("part", F.pmod(F.xxhash64("node", F.lit("part")), "parts"))
+    both = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda other: F.struct(
+        F.least("part", other).alias("x"), F.greatest("part", other).alias("y")))
+    rows = rows.withColumn("both", F.explode(both)).select("*", "both.*").drop("both", "parts").join(texts, "node")
+    return rows.groupBy("key", "halved", "x", "y").applyInArrow(lambda group: links_in_parts(group, similarity), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -338,12 +374,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     labels = staged(components(nodes, links), "components")
     # What shares a bucket with another group: all pairs across groups that lengths allow.
     grouped = members.select("key", "node").join(labels, "node")
-    met = shared_buckets(grouped, "shared-buckets")
-    crowd = met.where("crowded").select("node", "label").distinct()
-    runs = staged(run_samples(docs, crowd).join(crowd, "node"), "run-samples")
-    parted = shared_buckets(runs, "shared-runs").where("not crowded")
-    rest = met.where("not crowded").unionByName(parted).drop("crowded")
-    rest = staged(rest.join(traits, "node"), "split-buckets")
+    met = staged(shared_buckets(grouped).join(traits, "node"), "split-buckets")
+    crowd, rest = met.where("crowded").drop("crowded"), met.where("not crowded").drop("crowded")
     # Texts meet where the longer one's words are sampled as usual, so each pair meets once in a bucket.
     same = ["key", "halved"]
     a, b = (by_sample(rest).select(*same, *[F.col(c).alias(f"{c}_{side}") for c in ("node", "label", "n_words", "signature", "second")])
@@ -351,7 +383,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     across = a.join(b, same).where((F.col("node_a") < F.col("node_b")) & (F.col("label_a") != F.col("label_b"))
                                    & ~(F.col("second_a") & F.col("second_b")) & may_be_similar(similarity))
     across = across.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    more = staged(verified(across, docs, similarity), "more-links")
+    more = staged(verified(across, docs, similarity).unionByName(crowd_links(crowd, docs, similarity)), "more-links")
     if not more.isEmpty():
         labels = staged(components(nodes, links.unionByName(more)), "components")
     found = rows.select("doc_id", "text_hash").join(labels, rows["text_hash"] == labels["node"]).drop("node")

@@ -155,3 +155,23 @@ def test_finds_pairs_that_share_half_their_text_with_many_others(spark, monkeypa
     assert all(c in (d, d - d % 2) for d, c in found.items())
     met = np.array([found[d + 1] == d for d in range(0, len(rows), 2)]).reshape(len(lengths), -1).mean(1)
     assert met.min() >= 0.9 and met.mean() >= 0.95
+
+
+@pytest.mark.parametrize("part_words", [10_000, 1 << 17])
+def test_finds_pairs_that_share_most_of_their_text_with_many_others(spark, monkeypatch, part_words):
+    """Seven tenths of every text are one passage. Pairs differ in a fifth of their words, all outside of
+    it, so hardly a run of words tells a pair from the others."""
+    monkeypatch.setattr(near_duplicates_module, "PART_WORDS", part_words)
+    draw = np.random.default_rng(10)
+    rows = []
+    for n in (100, 1000):
+        passage = [f"p{n}-{k}" for k in range(n * 7 // 10)]
+        for pair in range(60):
+            own = [f"w{x}" for x in draw.integers(0, 100_000, n - len(passage))]
+            other = list(own)
+            for at in range(len(own)):
+                if at % 3:
+                    other[at] = f"new{pair}-{at}"
+            rows += [(len(rows) + side, " ".join([*words[:5], *passage, *words[5:]])) for side, words in enumerate((own, other))]
+    found = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).collect()}
+    assert found == {d: d - d % 2 for d in range(len(rows))}
