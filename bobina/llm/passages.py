@@ -84,6 +84,13 @@ def keys_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (hashes % np.uint64(buckets)) << np.uint64(32) | hashes >> np.uint64(32)
 
 
+def repeated_values(runs: list[np.ndarray]) -> list[np.ndarray]:
+    """The distinct values of each run that occur more than once in all runs together."""
+    _, number, n = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
+    again = np.split(n[number] > 1, np.cumsum([len(run) for run in runs])[:-1])
+    return [np.unique(run[chosen]) for run, chosen in zip(runs, again)]
+
+
 def encode_run(rows: np.ndarray) -> tuple[bytes, bytes]:
     """Front-code sorted rows: prefix lengths shared with the row before, and all remaining bytes."""
     shared = np.zeros(len(rows), np.uint8)
@@ -253,11 +260,9 @@ def remove_passages(docs: DataFrame, whole_characters: bool = False) -> DataFram
                                   ["bucket", "block", *names])
 
     def repeated(group: pd.DataFrame) -> pd.DataFrame:
-        found = [np.frombuffer(x, np.uint32) for x in group["hashes"]]
-        every, n = np.unique(np.concatenate(found), return_counts=True)
-        every = every[n > 1]
+        found = repeated_values([np.frombuffer(x, np.uint32) for x in group["hashes"]])
         lead = np.uint64(group["bucket"].iat[0]) << np.uint64(32)
-        kept = [np.unique(x[np.isin(x, every)]).astype(np.uint64) | lead for x in found]
+        kept = [x.astype(np.uint64) | lead for x in found]
         return pd.DataFrame({"block": group["block"], "keys": [x.tobytes() for x in kept]})
 
     shared = (blocks.select("block", "doc_ids", "texts").mapInArrow(hashed, "bucket long, block long, hashes binary")

@@ -3,6 +3,8 @@
 import hashlib
 import os
 import random
+import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -74,5 +76,16 @@ def test_merge_yields_order_and_common_prefixes():
     assert lengths[1:].tolist() == [len(os.path.commonprefix([a, b])) for a, b in zip(merged, merged[1:])]
 
 
+def test_repeated_values_of_many_runs_take_time_in_proportion():
+    """Searching all repeated values anew for each of these runs takes far longer."""
+    rnd = np.random.default_rng(3)
+    runs = [rnd.integers(0, 4_000_000, 1000).astype(np.uint32) for _ in range(4000)]
+    start = time.process_time()
+    found = passages.repeated_values(runs)
+    assert time.process_time() - start < 20
+    n = Counter(np.concatenate(runs).tolist())
+    assert all(x.tolist() == sorted({v for v in run.tolist() if n[v] > 1}) for x, run in zip(found, runs))
+
+
 def test_empty_table(spark):
     assert passages.remove_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
