@@ -40,7 +40,7 @@ SHORT_WORDS = 50
 # In a crowded bucket a text meets more texts of other groups than this, on average. Its parts have some
 # ``PART_WORDS`` words, where a text counts as ``TEXT_WORDS`` more than it has.
 CROWD = 32
-PART_WORDS, TEXT_WORDS = 1 << 17, 256
+PART_WORDS, TEXT_WORDS = 1 << 18, 256
 ALIGNED = 1 << 10
 PLACE_BITS = 20
 LAST = np.uint64((1 << 64) - 1)
@@ -303,14 +303,16 @@ def links_in_parts(group: pa.Table, similarity: float) -> pa.Table:
     key, halved, one_part = group["key"][0].as_py(), group["halved"][0].as_py(), group["x"][0] == group["y"][0]
     node, label, part, size, second = (group[c].to_numpy().copy() for c in ("node", "label", "part", "n_words", "second"))
     signature = group["signature"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(node), -1)
+    signature = np.ascontiguousarray(signature.T)
     words = [np.frombuffer(x, np.uint32) for x in group["words"].to_pylist()]
     buckets = [set(x) for x in group["buckets"].to_pylist()]
     links, waiting, longest = [], [], np.searchsorted(size, size / similarity + 1e-6, "right")
     for k in range(len(node)):
-        other = np.arange(k + 1, longest[k])
-        other = other[(label[other] != label[k]) & (one_part | (part[other] != part[k])) & ~(second[other] & second[k])]
-        differ = np.bitwise_count(signature[other] ^ signature[k]).sum(1, dtype=int)
-        other = other[differ <= most_flips(size[k], size[other], halved, similarity, np)]
+        rest = slice(k + 1, longest[k])
+        differ = np.bitwise_count(signature[:, rest] ^ signature[:, k:k + 1]).sum(0, dtype=np.uint16)
+        allowed = differ <= most_flips(size[k], size[rest], halved, similarity, np)
+        allowed &= (label[rest] != label[k]) & (one_part | (part[rest] != part[k])) & ~(second[rest] & second[k])
+        other = np.flatnonzero(allowed) + k + 1
         # Texts that meet in several crowded buckets are compared in the first of them.
         waiting += [(k, o) for o in other.tolist() if min(buckets[k] & buckets[o]) == key]
         if len(waiting) < ALIGNED and k < len(node) - 1:
@@ -336,7 +338,10 @@ def crowd_links(crowd: DataFrame, docs: DataFrame, similarity: float) -> DataFra
     both = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda other: F.struct(
         F.least("part", other).alias("x"), F.greatest("part", other).alias("y")))
     rows = rows.withColumn("both", F.explode(both)).select("*", "both.*").drop("both", "parts").join(texts, "node")
-    return rows.groupBy("key", "halved", "x", "y").applyInArrow(lambda group: links_in_parts(group, similarity), "a long, b long")
+    # These few bytes take long to compare, so they are not put together into fewer tasks.
+    same = ["key", "halved", "x", "y"]
+    rows = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *same)
+    return rows.groupBy(*same).applyInArrow(lambda group: links_in_parts(group, similarity), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

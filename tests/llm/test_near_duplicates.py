@@ -157,7 +157,7 @@ def test_finds_pairs_that_share_half_their_text_with_many_others(spark, monkeypa
     assert met.min() >= 0.9 and met.mean() >= 0.95
 
 
-@pytest.mark.parametrize("part_words", [10_000, 1 << 17])
+@pytest.mark.parametrize("part_words", [10_000, 1 << 18])
 def test_finds_pairs_that_share_most_of_their_text_with_many_others(spark, monkeypatch, part_words):
     """Seven tenths of every text are one passage. Pairs differ in a fifth of their words, all outside of
     it, so hardly a run of words tells a pair from the others."""
