@@ -11,9 +11,9 @@ diagonal, is at most a fifth of the longer text.
 Equal texts are one node from the start. In each bucket of an equal sketch, every text is first
 compared with the bucket's pivot only, so large groups cost a comparison for each text and sketch.
 Texts that share a bucket but are in different groups afterwards are then compared with each other.
-Where very many groups meet, as around a passage that unrelated texts have in common, the bucket is cut
-into parts. Each two parts are compared in one task, which puts out only links between groups that it
-has not connected yet. So no list of pairs arises, and every pair of the bucket is still decided.
+Where very many groups meet, as around a passage that unrelated texts have in common, the bucket tells
+little. Its texts meet by their rarest words instead, of which each takes so many that no similar pair
+is missed.
 Pairs are not compared if their lengths or an odd sketch of their words rule them out. The sketches
 estimate how many words only one text has; the limit lies 4 standard deviations beyond what similar
 texts have.
@@ -37,11 +37,13 @@ from bobina.operators.joins import join_small
 # Words in a run, runs that a sketch keeps, and sketches: for all texts, and more for short ones.
 RUNS, SHORT_RUNS = (3, 2, 48), (1, 3, 24)
 SHORT_WORDS = 50
-# In a crowded bucket a text meets more texts of other groups than this, on average. Its parts have some
-# ``PART_WORDS`` words, where a text counts as ``TEXT_WORDS`` more than it has.
+# In a crowded bucket a text meets more texts of other groups than this, on average.
 CROWD = 32
-PART_WORDS, TEXT_WORDS = 1 << 18, 256
-ALIGNED = 1 << 10
+# How many words are put in order at once, and the sample that tells which words are rare: texts, and
+# words of each.
+PART_WORDS = 1 << 18
+SAMPLED_TEXTS, SAMPLED_WORDS = 1 << 12, 1 << 10
+WORDS_BEFORE = 16
 PLACE_BITS = 20
 LAST = np.uint64((1 << 64) - 1)
 CELLS = 1 << 15
@@ -283,65 +285,70 @@ def verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     pairs = staged(pairs, "candidates")
     table = word_lists(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     side = lambda name: table.select(F.col("node").alias(name), F.col("words").alias(f"words_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(align, "a long, b long")
+    # These few bytes take long to compare, so they are not put together into fewer tasks.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").repartition(tasks, "a", "b").mapInArrow(align, "a long, b long")
+
+
+def across_groups(members: DataFrame) -> DataFrame:
+    """The members of the buckets (``key``) in which several groups (``label``) meet."""
+    several = members.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y").select("key")
+    return members.join(several, "key")
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
     """The members of the buckets (``key``) in which several groups (``label``) meet, and whether these
     are ``crowded``."""
-    several = members.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y").select("key")
-    met = staged(members.join(several, "key"), "shared-buckets")
+    met = staged(across_groups(members), "shared-buckets")
     sizes = met.groupBy("key", "label").agg(F.count("*").cast("double").alias("n")).groupBy("key").agg(
         F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
     meetings = F.col("n") * F.col("n") - F.col("within")
     return met.join(sizes.select("key", (meetings > CROWD * F.col("n")).alias("crowded")), "key")
 
 
-def links_in_parts(group: pa.Table, similarity: float) -> pa.Table:
-    """Links (a, b) that connect all groups with similar texts in two parts of a crowded bucket."""
-    group = group.sort_by("n_words")
-    key, halved, one_part = group["key"][0].as_py(), group["halved"][0].as_py(), group["x"][0] == group["y"][0]
-    node, label, part, size, second = (group[c].to_numpy().copy() for c in ("node", "label", "part", "n_words", "second"))
-    signature = group["signature"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(node), -1)
-    signature = np.ascontiguousarray(signature.T)
-    words = [np.frombuffer(x, np.uint32) for x in group["words"].to_pylist()]
-    buckets = [set(x) for x in group["buckets"].to_pylist()]
-    links, waiting, longest = [], [], np.searchsorted(size, size / similarity + 1e-6, "right")
-    for k in range(len(node)):
-        rest = slice(k + 1, longest[k])
-        differ = np.bitwise_count(signature[:, rest] ^ signature[:, k:k + 1]).sum(0, dtype=np.uint16)
-        allowed = differ <= most_flips(size[k], size[rest], halved, similarity, np)
-        allowed &= (label[rest] != label[k]) & (one_part | (part[rest] != part[k])) & ~(second[rest] & second[k])
-        other = np.flatnonzero(allowed) + k + 1
-        # Texts that meet in several crowded buckets are compared in the first of them.
-        waiting += [(k, o) for o in other.tolist() if min(buckets[k] & buckets[o]) == key]
-        if len(waiting) < ALIGNED and k < len(node) - 1:
-            continue
-        for at in range(0, len(waiting), ALIGNED):
-            pairs = [(a, b) for a, b in waiting[at:at + ALIGNED] if label[a] != label[b]]
-            similar = near([words[a] for a, _ in pairs], [words[b] for _, b in pairs], similarity)
-            for (a, b), linked in zip(pairs, similar):
-                if linked and label[a] != label[b]:
-                    links.append((a, b))
-                    label[label == label[b]] = label[a]
-        waiting = []
-    found = np.array(links, int).reshape(-1, 2)
-    return pa.table({"a": node[found[:, 0]], "b": node[found[:, 1]]})
-
-
-def crowd_links(crowd: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) that connect all groups with similar texts in the same crowded bucket."""
-    own = crowd.groupBy("node").agg(F.collect_set("key").alias("buckets"))
-    texts = own.join(word_lists(docs, own.select("node")), "node")
-    parts = crowd.groupBy("key").agg(F.ceil(F.sum(F.col("n_words") + TEXT_WORDS) / PART_WORDS).alias("parts"))
-    rows = by_sample(crowd).join(parts, "key").withColumn("part", F.pmod(F.xxhash64("node", F.lit("part")), "parts"))
-    both = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda other: F.struct(
-        F.least("part", other).alias("x"), F.greatest("part", other).alias("y")))
-    rows = rows.withColumn("both", F.explode(both)).select("*", "both.*").drop("both", "parts").join(texts, "node")
-    # These few bytes take long to compare, so they are not put together into fewer tasks.
-    same = ["key", "halved", "x", "y"]
-    rows = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *same)
-    return rows.groupBy(*same).applyInArrow(lambda group: links_in_parts(group, similarity), "a long, b long")
+def numbered_words(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all texts, where repeats in a text differ; each word's text; and the texts' sizes."""
+    size = np.array([len(x) // 4 for x in words], int)
+    doc = np.repeat(np.arange(len(words)), size)
+    return occurrences(np.frombuffer(b"".join(words), np.uint32).astype(np.uint64), doc), doc, size
+
+
+def rare_words(texts: DataFrame, similarity: float) -> DataFrame:
+    """The rarest words of every text (node, words) as ``keys``: similar texts have one in common.
+
+    At most ``1 - similarity`` of the longer text's words are not in the other one. So if all texts'
+    words are put in the same order, the first words of both, one more than that share, have a word in
+    common. This holds for any order. Words that are rare in a sample of the texts come first, since
+    they bring the fewest texts together.
+    """
+    sample = texts.orderBy("node").limit(SAMPLED_TEXTS).select(F.substring("words", 1, 4 * SAMPLED_WORDS).alias("words"))
+    known, times = np.unique(numbered_words([bytes(r.words) for r in sample.collect()])[0], return_counts=True)
+    known, times = np.append(known[times > 1], LAST), np.append(times[times > 1], 0)
+    limit = 4 * PART_WORDS
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "words", limit):
+                word, doc, size = numbered_words(part.column("words").to_pylist())
+                at = np.searchsorted(known, word)
+                order = np.lexsort((word, np.where(known[at] == word, times[at], 0), doc))
+                most = np.minimum(np.floor((1 - similarity) * size + 1e-9).astype(int) + 1, size)
+                place = np.arange(len(word)) - np.repeat(np.cumsum(size) - size, size)
+                keys = word[order[place < most[doc]]].view(np.int64)
+                offsets = pa.array(np.append(0, np.cumsum(most)), pa.int32())
+                yield pa.record_batch([part.column("node"), pa.ListArray.from_arrays(offsets, pa.array(keys))], ["node", "keys"])
+
+    return texts.mapInArrow(run, "node long, keys array<long>")
+
+
+def by_rare_words(crowd: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Buckets (key, node, label) in which all similar texts of different groups in ``crowd`` meet.
+
+    Two texts that have one of the words ``before`` in common have met in that word's bucket.
+    """
+    words = rare_words(word_lists(docs, crowd.select("node")), similarity).select("node", "keys", F.posexplode("keys").alias("place", "key"))
+    before = F.slice("keys", F.greatest(F.col("place") - WORDS_BEFORE + 1, F.lit(1)), F.least("place", F.lit(WORDS_BEFORE)))
+    return across_groups(words.select("key", "node", before.alias("before")).join(crowd, "node")).select("key", "node", "label", "before")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -379,16 +386,17 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     labels = staged(components(nodes, links), "components")
     # What shares a bucket with another group: all pairs across groups that lengths allow.
     grouped = members.select("key", "node").join(labels, "node")
-    met = staged(shared_buckets(grouped).join(traits, "node"), "split-buckets")
-    crowd, rest = met.where("crowded").drop("crowded"), met.where("not crowded").drop("crowded")
-    # Texts meet where the longer one's words are sampled as usual, so each pair meets once in a bucket.
-    same = ["key", "halved"]
-    a, b = (by_sample(rest).select(*same, *[F.col(c).alias(f"{c}_{side}") for c in ("node", "label", "n_words", "signature", "second")])
-            for side in "ab")
-    across = a.join(b, same).where((F.col("node_a") < F.col("node_b")) & (F.col("label_a") != F.col("label_b"))
-                                   & ~(F.col("second_a") & F.col("second_b")) & may_be_similar(similarity))
+    met = staged(shared_buckets(grouped), "split-buckets")
+    crowd = met.where("crowded").select("node", "label").distinct()
+    met = met.where("not crowded").select("key", "node", "label", F.array().cast("array<long>").alias("before"))
+    met = met.unionByName(by_rare_words(crowd, docs, similarity))
+    met = staged(met.join(traits.select("node", "n_words"), "node"), "meetings")
+    a, b = (met.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "label", "before", "n_words")]) for side in "ab")
+    across = a.join(b, "key").where((F.col("node_a") < F.col("node_b")) & (F.col("label_a") != F.col("label_b"))
+                                    & (F.least("n_words_a", "n_words_b") >= similarity * F.greatest("n_words_a", "n_words_b"))
+                                    & ~F.arrays_overlap("before_a", "before_b"))
     across = across.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    more = staged(verified(across, docs, similarity).unionByName(crowd_links(crowd, docs, similarity)), "more-links")
+    more = staged(verified(likely(across, traits, similarity), docs, similarity), "more-links")
     if not more.isEmpty():
         labels = staged(components(nodes, links.unionByName(more)), "components")
     found = rows.select("doc_id", "text_hash").join(labels, rows["text_hash"] == labels["node"]).drop("node")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bobina.llm import near_duplicates as near_duplicates_module
 from bobina.llm.near_duplicates import (
-    by_sample, components, document_groups, may_be_similar, near_duplicates, within, word_signatures,
+    by_rare_words, by_sample, components, document_groups, may_be_similar, near_duplicates, within, word_signatures,
 )
 from bobina.llm.words import words_of
 
@@ -175,3 +175,17 @@ def test_finds_pairs_that_share_most_of_their_text_with_many_others(spark, monke
             rows += [(len(rows) + side, " ".join([*words[:5], *passage, *words[5:]])) for side, words in enumerate((own, other))]
     found = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).collect()}
     assert found == {d: d - d % 2 for d in range(len(rows))}
+
+
+def test_texts_with_a_common_passage_meet_by_their_own_words_only(spark):
+    """Unrelated texts share no bucket, so the work grows with the texts and not with their pairs."""
+    rows, passage = [], [f"p{k}" for k in range(60)]
+    for pair in range(100):
+        own = [f"w{pair}-{k}" for k in range(40)]
+        other = [f"new{pair}-{k}" if k % 2 else word for k, word in enumerate(own)]
+        rows += [(pair, " ".join([*words[:5], *passage, *words[5:]])) for words in (own, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    node = F.xxhash64("text").alias("node")
+    met = by_rare_words(docs.select(node, F.col("text").alias("label")), docs, 0.8).join(docs.select("doc_id", node), "node")
+    buckets = met.groupBy("key").agg(F.collect_set("doc_id").alias("pairs"), F.count("*").alias("n")).collect()
+    assert {tuple(b.pairs) for b in buckets} == {(pair,) for pair in range(100)} and {b.n for b in buckets} == {2}
